@@ -7,6 +7,7 @@ write goes to a fresh, uniquely named subfolder, so nothing written earlier is e
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
+            )
+        # A single-machine session: a local folder is shared by the driver and its executors.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="panelstats-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
