@@ -7,8 +7,7 @@ before the next key. It is not ridge regression: the result depends on the key o
 Scale: the residual of a row depends only on its combination of key levels, so the fact rows
 are first reduced to one row per combination with (n, sum y, sum y^2). All steps, and all
 penalties of a sweep at once (lambda is a column), then run on that combination table, whose
-size is bounded by the key levels and not by the rows. Each step's table is materialised so
-the plan does not grow with the number of keys.
+size is bounded by the key levels and not by the rows.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import join_small, materialize
+from ..session import BROADCAST_MAX_ROWS, join_small, materialize
 
 
 def key_combinations(df: DataFrame, keys: Sequence[str], y: str) -> DataFrame:
@@ -38,9 +37,15 @@ def fit_on_combinations(
 
     Returns (effects, fitted): effects has lambda, step, key_name, level, n, effect (step 0 is
     the mean); fitted is the combination table with lambda and ``_pred``.
+
+    The running state is written after every step, so each step's plan starts from a table
+    and does not double with the number of keys. A step's level table is no larger than the
+    combination table, so it is broadcast when the combinations fit the broadcast bound.
     """
     spark = combos.sparkSession
     grid = spark.createDataFrame([(float(v),) for v in lambdas], "lambda double")
+    combos = materialize(combos, "effects_combinations")
+    small = combos.count() * len(lambdas) <= BROADCAST_MAX_ROWS
     totals = combos.agg(F.sum("_n").alias("_total"), F.sum("_sy").alias("_sum"))
     mu = totals.select(
         F.col("_total").alias("n"), (F.col("_sum") / F.col("_total")).alias("mu")
@@ -66,6 +71,8 @@ def fit_on_combinations(
             "_effect", F.col("_lr") / (F.col("_ln") + F.col("lambda"))
         )
         per_level = materialize(per_level, f"effects_step{step}")
+        lookup = per_level.select("lambda", key, "_effect")
+        lookup = F.broadcast(lookup) if small else lookup
         steps.append(
             per_level.select(
                 "lambda",
@@ -76,7 +83,7 @@ def fit_on_combinations(
                 F.col("_effect").alias("effect"),
             )
         )
-        updated = join_small(state, per_level.select("lambda", key, "_effect"), ["lambda", key])
+        updated = state.join(lookup, ["lambda", key])
         state = materialize(
             updated.withColumn("_pred", F.col("_pred") + F.col("_effect")).drop("_effect"),
             "effects_state",

@@ -71,23 +71,33 @@ class Design:
         ]
 
 
-def determined_categories(df: DataFrame, categorical: Sequence[str]) -> list[str]:
-    """Categories whose level is a function of another (kept) category's level."""
+def determined_categories(
+    df: DataFrame, categorical: Sequence[str], level_counts: dict[str, int] | None = None
+) -> list[str]:
+    """Categories whose level is a function of another kept category's level.
+
+    One aggregate per candidate determining category checks all the others at once; a
+    category can only be determined by one with at least as many levels."""
+    counts = level_counts or {}
+    determined: dict[str, set[str]] = {b: set() for b in categorical}
+    for a in categorical:
+        others = [b for b in categorical if b != a and counts.get(b, 0) <= counts.get(a, 1 << 62)]
+        if not others:
+            continue
+        worst = (
+            df.groupBy(a)
+            .agg(*[F.count_distinct(F.col(b)).alias(b) for b in others])
+            .agg(*[F.max(b).alias(b) for b in others])
+            .first()
+        )
+        for b in others:
+            if worst[b] is not None and worst[b] <= 1:
+                determined[b].add(a)
     dropped: list[str] = []
     for b in categorical:
-        for a in categorical:
-            if a == b or a in dropped:
-                continue
-            worst = (
-                df.groupBy(a)
-                .agg(F.count_distinct(F.col(b)).alias("k"))
-                .agg(F.max("k").alias("k"))
-                .first()["k"]
-            )
-            if worst is not None and worst <= 1:
-                # b adds nothing beyond a, unless they are one-to-one and a was dropped already
-                dropped.append(b)
-                break
+        # b adds nothing beyond a kept category that determines it
+        if any(a not in dropped for a in determined[b]):
+            dropped.append(b)
     return dropped
 
 
@@ -107,7 +117,8 @@ def build_design(
     for c in categorical:
         wanted = (baselines or {}).get(c)
         chosen[c] = wanted if wanted in levels[c] else (levels[c][0] if levels[c] else None)
-    dropped = determined_categories(train, categorical) if drop_determined else []
+    counts = {c: len(v) for c, v in levels.items()}
+    dropped = determined_categories(train, categorical, counts) if drop_determined else []
     return Design(list(numeric), list(categorical), levels, chosen, dropped)
 
 
