@@ -54,16 +54,19 @@ def clean_line(line: Column, line_no: Column) -> Column:
     return F.when(line_no == 1, F.regexp_replace(no_cr, f"^{BOM}", "")).otherwise(no_cr)
 
 
-def split_fields(text: Column) -> Column:
-    """The line's fields with the enclosing quotes removed and doubled quotes made single."""
-    raw = F.regexp_extract_all(text, F.lit(FIELD_TOKEN), 1)
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            f.startswith('"'),
-            F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(f),
-    )
+def field_at(text: Column, i: int) -> Column:
+    """Field ``i`` (0-based) of a well-formed line, enclosing quotes removed and doubled quotes
+    made single. One code-generated regular expression per field; no lambda functions."""
+    skip = f"(?:{_FIELD},){{{i}}}" if i else ""
+    raw = F.regexp_extract(text, f"^{skip}({_FIELD})", 1)
+    unquoted = F.regexp_replace(F.regexp_replace(raw, r'^"|"$', ""), '""', '"')
+    return F.when(raw.startswith('"'), unquoted).otherwise(raw)
+
+
+def field_count(text: Column) -> Column:
+    """Number of fields of a well-formed line: one more than the commas outside quotes."""
+    outside = F.regexp_replace(text, _QUOTED, "")
+    return F.length(F.regexp_replace(outside, "[^,]", "")) + 1
 
 
 def _is_missing(value: Column) -> Column:
@@ -79,8 +82,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify and parse stored lines.
 
     Adds ``line_kind`` (header, empty or data), ``reason`` (NULL for a well-formed data line)
-    and the 13 typed fields (NULL unless the line is well formed).
+    and the 13 typed fields (NULL unless the line is well formed). Each stage is its own
+    projection over named columns, so every regular expression runs once per line.
     """
+    width = len(SUBMISSION_FIELDS.fields)
     text = clean_line(F.col("line"), F.col("line_no"))
     staged = lines.withColumn("_text", text).withColumn(
         "line_kind",
@@ -88,47 +93,54 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("_text") == "", F.lit("empty"))
         .otherwise(F.lit("data")),
     )
-    staged = staged.withColumn("_well", F.col("_text").rlike(WELL_FORMED)).withColumn(
-        "_f", F.when(F.col("_well"), split_fields(F.col("_text")))
+    staged = staged.withColumn("_well", F.col("_text").rlike(WELL_FORMED))
+    staged = staged.withColumn("_n", F.when(F.col("_well"), field_count(F.col("_text"))))
+    complete = F.col("_well") & (F.col("_n") == width)
+    staged = staged.select(
+        "*",
+        *[
+            F.when(complete, field_at(F.col("_text"), i)).alias(f"_f{i}")
+            for i in range(width)
+        ],
     )
     numbers_ok = F.lit(True)
-    for i, field in enumerate(SUBMISSION_FIELDS.fields):
-        if not isinstance(field.dataType, T.StringType):
-            numbers_ok = numbers_ok & _number_ok(F.col("_f")[i], field.dataType)
+    for i, f in enumerate(SUBMISSION_FIELDS.fields):
+        if not isinstance(f.dataType, T.StringType):
+            numbers_ok = numbers_ok & _number_ok(F.col(f"_f{i}"), f.dataType)
     reason = (
         F.when(F.col("line_kind") != "data", F.lit(None).cast("string"))
         .when(~F.col("_well"), F.lit("unclosed_quote"))
-        .when(F.size("_f") != len(SUBMISSION_FIELDS.fields), F.lit("field_count"))
+        .when(F.col("_n") != width, F.lit("field_count"))
         .when(~numbers_ok, F.lit("bad_number"))
     )
     staged = staged.withColumn("reason", reason)
     ok = (F.col("line_kind") == "data") & F.col("reason").isNull()
     typed = []
-    for i, field in enumerate(SUBMISSION_FIELDS.fields):
-        value = F.col("_f")[i]
-        if isinstance(field.dataType, T.StringType):
-            typed.append(F.when(ok, value).alias(field.name))
+    for i, f in enumerate(SUBMISSION_FIELDS.fields):
+        value = F.col(f"_f{i}")
+        if isinstance(f.dataType, T.StringType):
+            typed.append(F.when(ok, value).alias(f.name))
         else:
-            typed.append(
-                F.when(ok & ~_is_missing(value), value.try_cast(field.dataType)).alias(field.name)
-            )
-    keep = [c for c in lines.columns]
-    return staged.select(*keep, "line_kind", "reason", *typed)
+            typed.append(F.when(ok & ~_is_missing(value), value.try_cast(f.dataType)).alias(f.name))
+    return staged.select(*lines.columns, "line_kind", "reason", *typed)
+
+
+def _keep(parsed: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Rows meeting ``condition``, selected with a generator instead of a filter: a filter
+    would be pushed below the parsing projections and re-evaluate them inline."""
+    row = F.struct(*[F.col(c) for c in columns])
+    chosen = F.when(condition, F.array(row)).otherwise(F.array_repeat(row, 0))
+    return parsed.select(F.inline(chosen))
 
 
 def parsed_rows(parsed: DataFrame) -> DataFrame:
     """The well-formed data lines as typed rows."""
-    return parsed.where((F.col("line_kind") == "data") & F.col("reason").isNull()).select(
-        "line_id",
-        "file_name",
-        "received_at",
-        "line_no",
-        *[f.name for f in SUBMISSION_FIELDS.fields],
-    )
+    columns = ["line_id", "file_name", "received_at", "line_no"]
+    columns += [f.name for f in SUBMISSION_FIELDS.fields]
+    return _keep(parsed, (F.col("line_kind") == "data") & F.col("reason").isNull(), columns)
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
     """The malformed data lines with their reason and the stored text unchanged."""
-    return parsed.where(F.col("reason").isNotNull()).select(
-        "line_id", "file_name", "line_no", "reason", "line"
-    )
+    columns = ["line_id", "file_name", "line_no", "reason", "line"]
+    return _keep(parsed, F.col("reason").isNotNull(), columns)
