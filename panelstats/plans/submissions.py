@@ -103,8 +103,12 @@ def merge_submissions(panel: DataFrame, submissions: DataFrame) -> DataFrame:
 
 
 def upsert_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current panel with valid submissions merged in, newest delivery winning."""
-    return merge_submissions(current_panel(spark, tables_dir), valid_submissions(spark, tables_dir))
+    """The current panel with valid submissions merged in, newest delivery winning.
+
+    The valid submissions (a small fraction of the panel) are written once, so sizing the
+    touched-cell lookup does not re-run the parse and the name resolution."""
+    subs = materialize(valid_submissions(spark, tables_dir), "valid_submissions")
+    return merge_submissions(current_panel(spark, tables_dir), subs)
 
 
 def write_upsert(spark: SparkSession, tables_dir: str, merged_path: str, rejected_path: str):
