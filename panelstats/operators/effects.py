@@ -40,7 +40,8 @@ def fit_on_combinations(
 
     The running state is written after every step, so each step's plan starts from a table
     and does not double with the number of keys. A step's level table is no larger than the
-    combination table, so it is broadcast when the combinations fit the broadcast bound.
+    combination table, so when the combinations fit the broadcast bound it is broadcast and
+    recomputed from the written state where needed; otherwise it is written too.
     """
     spark = combos.sparkSession
     grid = spark.createDataFrame([(float(v),) for v in lambdas], "lambda double")
@@ -70,9 +71,12 @@ def fit_on_combinations(
         per_level = per_level.withColumn(
             "_effect", F.col("_lr") / (F.col("_ln") + F.col("lambda"))
         )
-        per_level = materialize(per_level, f"effects_step{step}")
-        lookup = per_level.select("lambda", key, "_effect")
-        lookup = F.broadcast(lookup) if small else lookup
+        if small:
+            # Rebuilt from the written state wherever it is used; cheaper than writing it.
+            lookup = F.broadcast(per_level.select("lambda", key, "_effect"))
+        else:
+            per_level = materialize(per_level, f"effects_step{step}")
+            lookup = per_level.select("lambda", key, "_effect")
         steps.append(
             per_level.select(
                 "lambda",

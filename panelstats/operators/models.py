@@ -161,9 +161,16 @@ def fit_ols(
     categorical: Sequence[str],
     baselines: dict[str, str] | None = None,
     prediction_col: str = "prediction",
+    like: Design | None = None,
 ) -> FittedModel:
-    """Least squares with an intercept, solved through the normal equations."""
-    design = build_design(train, numeric, categorical, baselines)
+    """Least squares with an intercept, solved through the normal equations.
+
+    ``like`` reuses the categorical levels, baselines and dropped categories of an earlier
+    design on the same training rows instead of collecting them again."""
+    if like is not None and list(like.categorical) == list(categorical):
+        design = Design(list(numeric), list(categorical), like.levels, like.baselines, like.dropped)
+    else:
+        design = build_design(train, numeric, categorical, baselines)
     lr = LinearRegression(
         featuresCol="_features",
         labelCol=label,
@@ -186,13 +193,19 @@ def ols_coefficients(model: FittedModel) -> dict[str, float]:
 
 
 def identified_numeric(
-    train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], tol: float = 1e-9
-) -> list[str]:
-    """Numeric predictors not explained exactly by the others (their coefficient is unique)."""
+    train: DataFrame,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    tol: float = 1e-9,
+    baselines: dict[str, str] | None = None,
+) -> tuple[list[str], Design]:
+    """Numeric predictors not explained exactly by the others (their coefficient is unique),
+    and the categorical design shared by the checks, for reuse in the final fit."""
+    shared = build_design(train, [], categorical, baselines)
     kept = []
     for x in numeric:
         others = [v for v in numeric if v != x]
-        model = fit_ols(train, x, others, categorical, prediction_col="_fit_x")
+        model = fit_ols(train, x, others, categorical, prediction_col="_fit_x", like=shared)
         scored = model.transform(train)
         stats = scored.agg(
             F.sum((F.col(x) - F.col("_fit_x")) ** 2).alias("rss"),
@@ -200,7 +213,7 @@ def identified_numeric(
         ).first()
         if stats["tss"] and stats["rss"] / stats["tss"] > tol:
             kept.append(x)
-    return kept
+    return kept, shared
 
 
 def target_order(train: DataFrame, predictors: Sequence[str], label: str) -> DataFrame:

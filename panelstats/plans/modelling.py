@@ -258,8 +258,8 @@ def ols_fixed_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     numeric = ["population", "gdp_per_capita"]
     categorical = ["country", "sex", "year_level", "age"]
-    usable = identified_numeric(rows, numeric, categorical)
-    model = fit_ols(rows, "rate_log", usable, categorical, BASELINES, "fit")
+    usable, shared = identified_numeric(rows, numeric, categorical, baselines=BASELINES)
+    model = fit_ols(rows, "rate_log", usable, categorical, BASELINES, "fit", like=shared)
     coefs = ols_coefficients(model)
     stats = model.transform(rows).agg(
         F.count(F.lit(1)).alias("rows"),
