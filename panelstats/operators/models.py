@@ -1,7 +1,7 @@
 """Least squares and regression forests on panel rows, as saveable MLlib pipelines.
 
 Design. Numeric predictors enter as they are; a categorical predictor enters as one 0/1
-column per level except its baseline. Levels are those of the training rows (a small,
+term per level except its baseline, held in a sparse one-hot vector. Levels are those of the training rows (a small,
 bounded set collected from an aggregate, as ``StringIndexer`` does), and a row whose level
 was not seen in training gets a NULL prediction. A category that another category determines
 (continent by country) spans nothing new, so its columns are dropped before fitting; fitted
@@ -17,8 +17,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,18 +56,33 @@ class Design:
         ]
         return " AND ".join(parts) if parts else "TRUE"
 
-    def encoder_sql(self) -> str:
+    def kept_categories(self) -> list[str]:
+        return [c for c in self.categorical if c not in self.dropped]
+
+    def index_sql(self) -> str:
+        """Numeric terms as doubles and, per kept category, the position of the row's level
+        among that category's dummies. The baseline takes the last position, which the one-hot
+        encoding drops; so does an unseen level, whose prediction is NULL through ``_seen``."""
         cols = [f"CAST({c} AS DOUBLE) AS `_x{i}`" for i, c in enumerate(self.numeric)]
-        for j, (c, lvl) in enumerate(self.dummy_terms()):
-            cols.append(
-                f"CASE WHEN CAST({c} AS STRING) = {sql_string(lvl)} THEN 1.0 ELSE 0.0 END AS `_d{j}`"
-            )
+        for c in self.kept_categories():
+            dummies = [lvl for lvl in self.levels[c] if lvl != self.baselines[c]]
+            last = float(len(dummies))
+            if dummies:
+                pairs = ", ".join(f"{sql_string(lvl)}, {float(j)}" for j, lvl in enumerate(dummies))
+                expr = f"coalesce(try_element_at(map({pairs}), CAST({c} AS STRING)), {last})"
+            else:
+                expr = f"{last}"
+            cols.append(f"CAST({expr} AS DOUBLE) AS `_i_{c}`")
         cols.append(f"({self.seen_condition()}) AS `_seen`")
         return f"SELECT *, {', '.join(cols)} FROM __THIS__"
 
-    def input_columns(self) -> list[str]:
-        return [f"_x{i}" for i in range(len(self.numeric))] + [
-            f"_d{j}" for j in range(len(self.dummy_terms()))
+    def helper_columns(self) -> list[str]:
+        kept = self.kept_categories()
+        return [
+            "_seen",
+            *[f"_x{i}" for i in range(len(self.numeric))],
+            *[f"_i_{c}" for c in kept],
+            *[f"_oh_{c}" for c in kept],
         ]
 
 
@@ -123,10 +138,23 @@ def build_design(
 
 
 def encoder_stages(design: Design) -> list:
-    return [
-        SQLTransformer(statement=design.encoder_sql()),
-        VectorAssembler(inputCols=design.input_columns(), outputCol="_features"),
-    ]
+    """Level positions in SQL, then sparse one-hot vectors and one assembled feature vector.
+
+    A handful of input columns keeps the stage inside whole-stage code generation, and the
+    sparse rows keep the normal-equation pass proportional to the non-zero terms."""
+    kept = design.kept_categories()
+    stages: list = [SQLTransformer(statement=design.index_sql())]
+    if kept:
+        stages.append(
+            OneHotEncoder(
+                inputCols=[f"_i_{c}" for c in kept],
+                outputCols=[f"_oh_{c}" for c in kept],
+                dropLast=True,
+            )
+        )
+    inputs = [f"_x{i}" for i in range(len(design.numeric))] + [f"_oh_{c}" for c in kept]
+    stages.append(VectorAssembler(inputCols=inputs, outputCol="_features"))
+    return stages
 
 
 def _finish_stage(prediction_col: str) -> SQLTransformer:
@@ -180,12 +208,12 @@ def fit_ols(
         fitIntercept=True,
     )
     pipe = Pipeline(stages=[*encoder_stages(design), lr, _finish_stage(prediction_col)])
-    helpers = ["_seen", *design.input_columns()]
+    helpers = design.helper_columns()
     return FittedModel(pipe.fit(train), prediction_col, helpers, design)
 
 
 def ols_coefficients(model: FittedModel) -> dict[str, float]:
-    lr = model.pipeline.stages[2]
+    lr = next(st for st in model.pipeline.stages if isinstance(st, LinearRegressionModel))
     names = model.design.feature_names() if model.design else []
     out = {n: float(c) for n, c in zip(names, lr.coefficients.toArray())}
     out["intercept"] = float(lr.intercept)
