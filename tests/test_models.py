@@ -65,6 +65,24 @@ def test_ols_matches_numpy_and_drops_determined_category(spark):
     assert ols_coefficients(model)["x"] == pytest.approx(beta[1], rel=1e-8)
 
 
+def test_ols_names_each_dummy_with_a_chosen_baseline(spark):
+    df, x, g, h, y = _ols_data(spark)
+    df = df.withColumn("k", F.lit("only"))  # one level: no dummy at all
+    model = fit_ols(df, "y", ["x"], ["g", "h", "k"], baselines={"h": "h1"})
+    X = np.column_stack(
+        [np.ones_like(x), x]
+        + [(g == k).astype(float) for k in range(1, 5)]
+        + [(h == k).astype(float) for k in (0, 2)]
+    )
+    beta, *_ = np.linalg.lstsq(X, y, rcond=None)
+    names = ["intercept", "x", "g=g1", "g=g2", "g=g3", "g=g4", "h=h0", "h=h2"]
+    coefs = ols_coefficients(model)
+    assert sorted(coefs) == sorted(names)
+    for name, b in zip(names, beta):
+        assert coefs[name] == pytest.approx(b, rel=1e-7, abs=1e-9)
+    assert set(model.transform(df).columns) == set(df.columns) | {"prediction"}
+
+
 def test_ols_gives_null_for_unseen_levels(spark):
     df, *_ = _ols_data(spark)
     model = fit_ols(df.where(F.col("g") != "g4"), "y", ["x"], ["g", "h"])
