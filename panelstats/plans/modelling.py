@@ -129,17 +129,29 @@ def _effects_fit(panel: DataFrame, lambdas, keys=EFFECT_KEYS):
     return fit_on_combinations(combos, keys, lambdas)
 
 
+def _panel_effects(spark: SparkSession, tables_dir: str, lambdas) -> tuple[DataFrame, DataFrame]:
+    """The effects fit on the current panel, once per session and set of penalties (its state
+    is written, so the jobs that share it read tables)."""
+    lambdas = tuple(float(v) for v in lambdas)
+    return _memo(
+        spark,
+        tables_dir,
+        f"effects:{lambdas}",
+        lambda: _effects_fit(current_panel(spark, tables_dir), lambdas),
+    )
+
+
 def effects_fit(spark: SparkSession, tables_dir: str, lam: float = 0.0) -> DataFrame:
     """Global mean, then one penalised effect per level of sex, country, year, age and GDP per
     capita (twice), each fitted on the running residual."""
-    effects, _ = _effects_fit(current_panel(spark, tables_dir), [lam])
+    effects, _ = _panel_effects(spark, tables_dir, [lam])
     return effects.drop("lambda")
 
 
 def effects_predict(spark: SparkSession, tables_dir: str, lam: float = 0.0) -> DataFrame:
     """Log-scale predictions of the additive effects model for every panel row."""
     panel = _with_target(current_panel(spark, tables_dir))
-    _, fitted = _effects_fit(panel, [lam])
+    _, fitted = _panel_effects(spark, tables_dir, [lam])
     scored = predict_rows(panel, fitted, EFFECT_KEYS, lam)
     return scored.select("record_id", "rate_log", "prediction")
 
@@ -149,8 +161,10 @@ def lambda_sweep(
 ) -> DataFrame:
     """RMSE (log scale) of the additive model for 31 penalties 0, 0.5, ..., 15, fitted and
     scored on the same rows (all current panel rows by default)."""
-    rows = fit_rows if fit_rows is not None else current_panel(spark, tables_dir)
-    _, fitted = _effects_fit(rows, LAMBDAS)
+    if fit_rows is None:
+        _, fitted = _panel_effects(spark, tables_dir, LAMBDAS)
+    else:
+        _, fitted = _effects_fit(fit_rows, LAMBDAS)
     return sweep_rmse(fitted).select("lambda", "rmse")
 
 
