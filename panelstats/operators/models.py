@@ -230,17 +230,25 @@ def identified_numeric(
     """Numeric predictors not explained exactly by the others (their coefficient is unique),
     and the categorical design shared by the checks, for reuse in the final fit."""
     shared = build_design(train, [], categorical, baselines)
-    kept = []
-    for x in numeric:
+    if not numeric:
+        return [], shared
+    scored = train
+    sums = []
+    for i, x in enumerate(numeric):
         others = [v for v in numeric if v != x]
-        model = fit_ols(train, x, others, categorical, prediction_col="_fit_x", like=shared)
-        scored = model.transform(train)
-        stats = scored.agg(
-            F.sum((F.col(x) - F.col("_fit_x")) ** 2).alias("rss"),
-            (F.variance(F.col(x)) * (F.count(F.col(x)) - 1)).alias("tss"),
-        ).first()
-        if stats["tss"] and stats["rss"] / stats["tss"] > tol:
-            kept.append(x)
+        model = fit_ols(train, x, others, categorical, prediction_col=f"_fit_{i}", like=shared)
+        scored = model.transform(scored)
+        sums += [
+            F.sum((F.col(x) - F.col(f"_fit_{i}")) ** 2).alias(f"rss{i}"),
+            (F.variance(F.col(x)) * (F.count(F.col(x)) - 1)).alias(f"tss{i}"),
+        ]
+    # One pass scores every check.
+    stats = scored.agg(*sums).first()
+    kept = [
+        x
+        for i, x in enumerate(numeric)
+        if stats[f"tss{i}"] and stats[f"rss{i}"] / stats[f"tss{i}"] > tol
+    ]
     return kept, shared
 
 

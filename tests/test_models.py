@@ -12,7 +12,7 @@ from panelstats.operators.effects import (
     predict_from_effects,
     sweep_rmse,
 )
-from panelstats.operators.models import fit_forest, fit_ols, ols_coefficients
+from panelstats.operators.models import fit_forest, fit_ols, identified_numeric, ols_coefficients
 from panelstats.plans import modelling
 
 
@@ -83,6 +83,19 @@ def test_ols_names_each_dummy_with_a_chosen_baseline(spark):
     assert set(model.transform(df).columns) == set(df.columns) | {"prediction"}
 
 
+def test_identification_flags_numeric_terms_spanned_by_the_others(spark):
+    df, *_ = _ols_data(spark)
+    rng = np.random.default_rng(7)
+    w = {i: float(v) for i, v in enumerate(rng.normal(size=400))}
+    wdf = spark.createDataFrame(list(w.items()), "id long, w double")
+    df = df.join(wdf, "id").withColumn(
+        "z", 3 * F.col("x") + F.substring("g", 2, 1).cast("double")
+    )
+    kept, shared = identified_numeric(df, ["x", "z", "w"], ["g", "h"])
+    assert kept == ["w"]
+    assert shared.levels["g"] == ["g0", "g1", "g2", "g3", "g4"]
+
+
 def test_ols_gives_null_for_unseen_levels(spark):
     df, *_ = _ols_data(spark)
     model = fit_ols(df.where(F.col("g") != "g4"), "y", ["x"], ["g", "h"])
