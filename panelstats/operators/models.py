@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +35,9 @@ class Design:
     levels: dict[str, list[str]]  # training levels per category, code-point order
     baselines: dict[str, str]
     dropped: list[str] = field(default_factory=list)  # categories determined by another
+    # The fitted one-hot encoder; it depends only on the levels, so designs that share them
+    # share it instead of scanning the rows to fit it again.
+    encoder: OneHotEncoderModel | None = None
 
     def dummy_terms(self) -> list[tuple[str, str]]:
         """(category, level) of every non-baseline dummy that enters the fit."""
@@ -144,7 +147,9 @@ def encoder_stages(design: Design) -> list:
     sparse rows keep the normal-equation pass proportional to the non-zero terms."""
     kept = design.kept_categories()
     stages: list = [SQLTransformer(statement=design.index_sql())]
-    if kept:
+    if kept and design.encoder is not None:
+        stages.append(design.encoder)
+    elif kept:
         stages.append(
             OneHotEncoder(
                 inputCols=[f"_i_{c}" for c in kept],
@@ -196,7 +201,9 @@ def fit_ols(
     ``like`` reuses the categorical levels, baselines and dropped categories of an earlier
     design on the same training rows instead of collecting them again."""
     if like is not None and list(like.categorical) == list(categorical):
-        design = Design(list(numeric), list(categorical), like.levels, like.baselines, like.dropped)
+        design = Design(
+            list(numeric), list(categorical), like.levels, like.baselines, like.dropped, like.encoder
+        )
     else:
         design = build_design(train, numeric, categorical, baselines)
     lr = LinearRegression(
@@ -209,7 +216,13 @@ def fit_ols(
     )
     pipe = Pipeline(stages=[*encoder_stages(design), lr, _finish_stage(prediction_col)])
     helpers = design.helper_columns()
-    return FittedModel(pipe.fit(train), prediction_col, helpers, design)
+    fitted = pipe.fit(train)
+    encoders = [st for st in fitted.stages if isinstance(st, OneHotEncoderModel)]
+    if encoders:
+        design.encoder = encoders[0]
+        if like is not None and like.encoder is None and design.levels is like.levels:
+            like.encoder = encoders[0]
+    return FittedModel(fitted, prediction_col, helpers, design)
 
 
 def ols_coefficients(model: FittedModel) -> dict[str, float]:
