@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from panelstats.operators.effects import (
@@ -96,6 +97,19 @@ def test_identification_flags_numeric_terms_spanned_by_the_others(spark):
     assert shared.levels["g"] == ["g0", "g1", "g2", "g3", "g4"]
 
 
+def test_models_sharing_an_encoder_save_and_score_alike(spark, tmp_path):
+    df, *_ = _ols_data(spark)
+    first = fit_ols(df, "y", ["x"], ["g", "h"])
+    second = fit_ols(df, "x", [], ["g", "h"], prediction_col="fit_x", like=first.design)
+    assert second.design.encoder is first.design.encoder
+    second.save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    want = {r["id"]: r["fit_x"] for r in second.transform(df).collect()}
+    got = {r["id"]: r["fit_x"] for r in loaded.transform(df).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[i] == pytest.approx(want[i], rel=1e-12, abs=1e-12) for i in want)
+
+
 def test_ols_gives_null_for_unseen_levels(spark):
     df, *_ = _ols_data(spark)
     model = fit_ols(df.where(F.col("g") != "g4"), "y", ["x"], ["g", "h"])
