@@ -10,8 +10,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelstats.llm.decontamination import find_benchmark_passages
 from panelstats.llm.packing import pack_sequences
+from panelstats.llm.secret_scan import find_secrets
 from panelstats.llm.token_files import read_token_files, write_token_files
+from panelstats.llm.web_archive import read_records, write_archives
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +48,54 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages of ten words that a benchmark also has."""
+    found = find_benchmark_passages(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
+    )
+    n_hit = F.aggregate(
+        "ranges", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"]
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.size("ranges") > 0).alias("contaminated"),
+    )
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC archives and read back through the index."""
+    index = write_archives(_table(spark, folder, "pages"))
+    return read_records(index).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document: counts per kind and the places of all finds."""
+    found = find_secrets(_table(spark, folder, "documents"))
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
+
+    def places(spans):
+        return F.concat_ws(
+            ",", F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+        )
+
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(places(F.filter("spans", lambda x: x["kind"] != "novel")), 256).alias(
+            "base_sha256"
+        ),
+        places(F.col("spans")).alias("spans"),
+        count("novel").alias("n_novel"),
+    )
