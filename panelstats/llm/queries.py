@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstats.llm.decontamination import find_benchmark_passages
+from panelstats.llm.fingerprints import likeness, mark_hashes, winnow, with_next_document
 from panelstats.llm.packing import pack_sequences
 from panelstats.llm.secret_scan import find_secrets
 from panelstats.llm.token_files import read_token_files, write_token_files
+from panelstats.llm.toxicity import ToxicityModel, score_documents, train, training_texts
 from panelstats.llm.web_archive import read_records, write_archives
 
 
@@ -99,3 +101,62 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         places(F.col("spans")).alias("spans"),
         count("novel").alias("n_novel"),
     )
+
+
+def _remainder(divisor: int):
+    """The crc32 of a document's id, written as text, modulo ``divisor``."""
+    return F.crc32(F.encode(F.col("doc_id").cast("string"), "utf-8")) % divisor
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The classifier learnt from the labelled documents that are not held out."""
+    labels = _table(spark, folder, "labels").where(_remainder(4) != 2)
+    return train(*training_texts(_table(spark, folder, "documents"), labels))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of toxicity of every document; a quarter of the labels is held out."""
+    scores = score_documents(_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scores.select(
+        "doc_id",
+        (_remainder(4) == 2).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version that ends as the next one begins.
+
+    ``fingerprint`` is the SHA-256 of the marks' hashes in order, so equal texts agree.
+    """
+    documents = _table(spark, folder, "documents").select(
+        "doc_id", F.coalesce("text", F.lit("")).alias("text")
+    )
+    marked = documents.withColumn("marks", mark_hashes(winnow(F.col("text"))))
+    paired = with_next_document(marked, ["text", "marks"])
+    n_chars = F.char_length("text")
+    half = F.floor(n_chars / 2).cast("int")
+    edited = paired.select(
+        "doc_id",
+        n_chars.cast("long").alias("n_chars"),
+        "marks",
+        "next_marks",
+        F.concat(
+            F.substring("text", F.lit(1), n_chars - half),
+            F.substring("next_text", F.lit(1), half),
+        ).alias("edited"),
+    ).withColumn("edited_marks", mark_hashes(winnow(F.col("edited"))))
+
+    def digest(marks: str):
+        return F.sha2(F.concat_ws(",", F.col(marks).cast("array<string>")), 256)
+
+    return edited.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        digest("marks").alias("fingerprint"),
+        digest("edited_marks").alias("edited_fingerprint"),
+        likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
+        likeness(F.col("marks"), F.col("next_marks")).alias("near_next"),
+    )
