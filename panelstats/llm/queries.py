@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelstats.llm.decontamination import find_benchmark_passages
 from panelstats.llm.fingerprints import likeness, mark_hashes, winnow, with_next_document
+from panelstats.llm.jaccard_join import similar_documents
 from panelstats.llm.packing import pack_sequences
 from panelstats.llm.secret_scan import find_secrets
 from panelstats.llm.token_files import read_token_files, write_token_files
@@ -160,3 +161,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
         likeness(F.col("marks"), F.col("next_marks")).alias("near_next"),
     )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate class and number of links of every document, on runs of five words."""
+    return similar_documents(_table(spark, folder, "documents"))
