@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from panelstats.llm.decontamination import find_benchmark_passages
 from panelstats.llm.fingerprints import likeness, mark_hashes, winnow, with_next_document
 from panelstats.llm.jaccard_join import similar_documents
+from panelstats.llm.language_model import score_corpus
+from panelstats.llm.line_dedup import remove_repeated_passages
 from panelstats.llm.packing import pack_sequences
 from panelstats.llm.secret_scan import find_secrets
 from panelstats.llm.token_files import read_token_files, write_token_files
@@ -166,3 +168,23 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class and number of links of every document, on runs of five words."""
     return similar_documents(_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the multi-line passages that another document holds too."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "n_chars")
+    cleaned = remove_repeated_passages(documents)
+    return cleaned.select(
+        "doc_id", "text",
+        (F.col("n_chars") - F.char_length(F.coalesce("text", F.lit("")))).alias("removed_chars"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of them is held out of the training."""
+    held_out = _remainder(7) == 2
+    scores = score_corpus(_table(spark, folder, "documents"), ~held_out)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+        "score",
+    )
