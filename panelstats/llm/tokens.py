@@ -10,12 +10,25 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Words remembered per Python worker; the memory is cleared and refilled beyond it.
-REMEMBERED_WORDS = 900_000
+REMEMBERED_WORDS = 800_000
 # Characters encoded at a time, which bounds the worker's memory.
-BLOCK_CHARS = 3_000_000
+BLOCK_CHARS = 1_500_000
 # Characters that Python counts as white space and the tokenizers do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
+
+
+def byte_characters() -> dict[int, int]:
+    """The character that byte-level tokenizers write for each byte.
+
+    Visible bytes stand for themselves, the others for the characters from 256 on, in order.
+    """
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: byte for byte in visible} | {byte: 256 + i for i, byte in enumerate(hidden)}
+
+
+_BYTE_CHARACTERS = byte_characters()
 _ENCODERS: dict[str, "WordEncoder"] = {}
 
 
@@ -33,6 +46,9 @@ class WordEncoder(dict):
         self.tokenizer.encode_special_tokens = True
         keeps_spaces = bool(self._ids([" "])[0])
         self.folds_case = self._ids(["A"]) == self._ids(["a"])
+        self.merge = self.tokenizer.model.tokenize
+        probes = ["word", "Zug", "ñandú"] + [" word", " été"] * keeps_spaces
+        self.merges_words = [self._merge(x) for x in probes] == self._ids(probes)
         self.find = re.compile(r" ?\S+|\s+(?!\S)|\s+" if keeps_spaces else r"\S+").findall
         self.forget()
 
@@ -49,6 +65,18 @@ class WordEncoder(dict):
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def _merge(self, word: str) -> list[int] | None:
+        """The ids of a word of Latin letters straight from the merge table, else nothing.
+
+        Such a word is one unit to the pre-tokenizer, so only the merges are left to do.
+        """
+        if not word.removeprefix(" ").isalpha() or ord(max(word)) > 255:
+            return None
+        if self.folds_case:
+            word = word.lower()
+        written = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return [token.id for token in self.merge(written)]
+
     def _learn(self) -> None:
         """Encode the pending words; a final comma or full stop after a letter stands alone."""
         known = len(self.starts)
@@ -69,8 +97,12 @@ class WordEncoder(dict):
             if place < known:
                 start = self.starts[place]
                 stems[stem] = self.flat[start : start + self.lengths[place]]
-            else:
+                continue
+            ids = self._merge(stem) if self.merges_words else None
+            if ids is None:
                 unknown.append(stem)
+            else:
+                stems[stem] = array("I", ids)
         for stem, ids in zip(unknown, self._ids(unknown)):
             stems[stem] = array("I", ids)
         for word, tail in split:
@@ -96,12 +128,11 @@ class WordEncoder(dict):
         places = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         if self.pending:
             self._learn()
-        lengths = np.array(self.lengths, np.int64)[places]
-        starts = np.array(self.starts, np.int64)[places]
+        lengths = np.frombuffer(self.lengths, np.int64)[places] if words else places
+        starts = np.frombuffer(self.starts, np.int64)[places] if words else places
         word_ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = np.array(self.flat, np.uint32)[
-            np.repeat(starts - word_ends[:-1], lengths) + np.arange(word_ends[-1])
-        ]
+        inside = np.repeat(starts - word_ends[:-1], lengths) + np.arange(word_ends[-1])
+        ids = np.frombuffer(self.flat, np.uint32)[inside] if words else inside
         ends = word_ends[np.cumsum(counts)]
         parts, start = [], 0
         for i, end in enumerate(ends):
