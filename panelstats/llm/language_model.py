@@ -29,12 +29,12 @@ from panelstats.llm.runtime import ship_package
 from panelstats.session import materialize
 
 CLASSES = 128
-PAIR_FEATURES = 4096
+PAIR_FEATURES = 1024
 # Characters of text in one block.
 BLOCK_CHARS = 12_000_000
 # Count taken from every seen word of a class and given to the unseen words of that class.
 DISCOUNT = 0.7
-STEPS = 30
+STEPS = 20
 END = b""
 
 _LOWER = bytes(i + 32 if 0x41 <= i <= 0x5A else i for i in range(256))
@@ -54,7 +54,7 @@ def word_class(word: bytes) -> int:
 def _features() -> np.ndarray:
     """The features of every context (class two words back, class one word back)."""
     older, newer = np.divmod(np.arange(CLASSES**2), CLASSES)
-    pair = (older * 0x9E3779B1 + newer * 0x85EBCA6B) % (1 << 32) >> 20
+    pair = (older * 0x9E3779B1 + newer * 0x85EBCA6B) % (1 << 32) >> 22
     return np.stack([newer, CLASSES + older, 2 * CLASSES + pair], 1)
 
 
@@ -70,11 +70,12 @@ def train_classes(contexts: DataFrame, steps: int = STEPS) -> np.ndarray:
     The table has at most CLASSES**3 rows whatever the corpus. Every step adds the gradients of
     all its partitions.
     """
-    features = _features()
     weights = np.zeros((2 * CLASSES + PAIR_FEATURES + 1, CLASSES))
+    contexts = contexts.coalesce(8)
 
     def gradient(weights: np.ndarray):
         def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            features = _features()
             counts = np.zeros((CLASSES**2, CLASSES))
             for batch in batches:
                 context, label, n = (x.to_numpy() for x in batch.columns)
@@ -85,6 +86,7 @@ def train_classes(contexts: DataFrame, steps: int = STEPS) -> np.ndarray:
             for column in features.T:
                 np.add.at(slope, column, error)
             slope[-1] = error.sum(0)
+            slope = slope.astype(np.float32)
             yield pa.record_batch([pa.array([slope.tobytes()], pa.binary())], names=["slope"])
 
         return compute
@@ -92,11 +94,12 @@ def train_classes(contexts: DataFrame, steps: int = STEPS) -> np.ndarray:
     squares = np.full(weights.shape, 1e-12)
     size = contexts.agg(F.sum("n")).first()[0] or 0
     for step in range(steps if size else 0):
-        parts = contexts.mapInArrow(gradient(weights), "slope binary").collect()
-        slope = sum(np.frombuffer(part[0]).reshape(weights.shape) for part in parts) / size
+        parts = contexts.mapInArrow(gradient(weights.astype(np.float32)), "slope binary").collect()
+        slope = sum(np.frombuffer(part[0], np.float32).astype(float) for part in parts) / size
+        slope = slope.reshape(weights.shape)
         squares += slope**2
         weights += slope / np.sqrt(squares) * (1.0 if step < 5 else 0.5)
-    return _log_softmax(weights, features)
+    return _log_softmax(weights, _features())
 
 
 BLOCKS = pa.schema(
