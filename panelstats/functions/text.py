@@ -45,7 +45,7 @@ normalize_name = _make_normalize_udf()
 def trim_space(col: Column | str) -> Column:
     """Remove white space (spaces, tabs, line breaks) at both ends."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def lower_trim(col: Column | str) -> Column:

@@ -13,6 +13,8 @@ size is bounded by the key levels and not by the rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,17 @@ def key_combinations(df: DataFrame, keys: Sequence[str], y: str) -> DataFrame:
     )
 
 
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on equal keys, NULL matching NULL as it does when grouping by them."""
+    renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
+    match = reduce(
+        and_, (left[key].eqNullSafe(renamed[f"_right_{key}"]) for key in keys)
+    )
+    return left.join(renamed, match, how).drop(*(f"_right_{key}" for key in keys))
+
+
 def fit_on_combinations(
     combos: DataFrame, keys: Sequence[str], lambdas: Sequence[float]
 ) -> tuple[DataFrame, DataFrame]:
@@ -87,7 +100,7 @@ def fit_on_combinations(
                 F.col("_effect").alias("effect"),
             )
         )
-        updated = state.join(lookup, ["lambda", key])
+        updated = join_null_safe(state, lookup, ["lambda", key])
         state = materialize(
             updated.withColumn("_pred", F.col("_pred") + F.col("_effect")).drop("_effect"),
             "effects_state",
@@ -114,7 +127,7 @@ def predict_rows(
     preds = fitted.where(F.col("lambda") == float(lam)).select(
         *distinct_keys, F.col("_pred").alias("prediction")
     )
-    return join_small(df, preds, distinct_keys, "left")
+    return join_null_safe(df, preds, distinct_keys, "left")
 
 
 def predict_from_effects(

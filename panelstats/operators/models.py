@@ -57,6 +57,7 @@ class Design:
             f"CAST({c} AS STRING) IN ({', '.join(sql_string(v) for v in self.levels[c])})"
             for c in self.categorical
         ]
+        parts += [f"{c} IS NOT NULL" for c in self.numeric]
         return " AND ".join(parts) if parts else "TRUE"
 
     def kept_categories(self) -> list[str]:
@@ -66,7 +67,7 @@ class Design:
         """Numeric terms as doubles and, per kept category, the position of the row's level
         among that category's dummies. The baseline takes the last position, which the one-hot
         encoding drops; so does an unseen level, whose prediction is NULL through ``_seen``."""
-        cols = [f"CAST({c} AS DOUBLE) AS `_x{i}`" for i, c in enumerate(self.numeric)]
+        cols = [f"coalesce(CAST({c} AS DOUBLE), 0D) AS `_x{i}`" for i, c in enumerate(self.numeric)]
         for c in self.kept_categories():
             dummies = [lvl for lvl in self.levels[c] if lvl != self.baselines[c]]
             last = float(len(dummies))
@@ -180,7 +181,7 @@ class FittedModel:
     design: Design | None = None
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add the prediction column (NULL for rows with a level unseen in training)."""
+        """Add the prediction column (NULL for rows with a level unseen in training or a missing number)."""
         return self.pipeline.transform(df).drop(*self.helpers)
 
     def save(self, path: str) -> None:
@@ -216,7 +217,7 @@ def fit_ols(
     )
     pipe = Pipeline(stages=[*encoder_stages(design), lr, _finish_stage(prediction_col)])
     helpers = design.helper_columns()
-    fitted = pipe.fit(train)
+    fitted = pipe.fit(train.dropna(subset=[label, *numeric]))
     encoders = [st for st in fitted.stages if isinstance(st, OneHotEncoderModel)]
     if encoders:
         design.encoder = encoders[0]
@@ -315,7 +316,8 @@ def fit_forest(
     orders = orders_df.collect()
     global_mean = train.agg(F.avg(label)).first()[0]
     cols = [f"_o_{c}" if c in categorical else f"_n_{c}" for c in feature_order]
-    num_sql = ", ".join(f"CAST({c} AS DOUBLE) AS `_n_{c}`" for c in numeric)
+    num_sql = ", ".join(f"coalesce(CAST({c} AS DOUBLE), 0D) AS `_n_{c}`" for c in numeric)
+    present = " AND ".join(f"{c} IS NOT NULL" for c in numeric) or "TRUE"
     most_levels = max([sum(1 for r in orders if r["predictor"] == c) for c in categorical] or [0])
     rf = RandomForestRegressor(
         featuresCol="_features",
@@ -331,11 +333,11 @@ def fit_forest(
     )
     stages = [
         SQLTransformer(statement=order_encoder_sql(orders, global_mean, categorical)),
-        SQLTransformer(statement=f"SELECT *, {num_sql}, TRUE AS `_seen` FROM __THIS__"),
+        SQLTransformer(statement=f"SELECT *, {num_sql}, {present} AS `_seen` FROM __THIS__"),
         VectorAssembler(inputCols=cols, outputCol="_features"),
         rf,
         _finish_stage(prediction_col),
     ]
-    model = Pipeline(stages=stages).fit(train)
+    model = Pipeline(stages=stages).fit(train.dropna(subset=[label, *numeric]))
     helpers = ["_seen", *[f"_o_{c}" for c in categorical], *[f"_n_{c}" for c in numeric]]
     return FittedModel(model, prediction_col, helpers), orders_df

@@ -12,7 +12,6 @@ ties going to the larger ``record_id``; exact repeats of a record count once.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -168,13 +167,14 @@ def load_quality_from_classified(classified: DataFrame) -> DataFrame:
 
 
 # Materialised tables per (application, tables folder): the classified feed and the current
-# panel are written once per session and shared by every analysis that reads them.
+# panel are written once per session and state of the tables' files, and shared by every analysis
+# that reads them.
 _TABLES: dict[tuple, dict[str, str]] = {}
 _LOCK = threading.RLock()
 
 
 def _memo_key(spark: SparkSession, tables_dir: str) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    return (spark.sparkContext.applicationId, tables_dir, tables.tables_version(spark, tables_dir))
 
 
 def _memoized(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
@@ -254,7 +254,7 @@ def parse_gdp(col: str = "gdp_for_year"):
 
     NULL for other text, empty text, NULL and values beyond the bigint range.
     """
-    stripped = F.regexp_replace(F.col(col), r"[\s,]", "")
+    stripped = F.regexp_replace(F.col(col), r"(?U)[\s,]", "")
     return F.when(stripped.rlike(r"^[0-9]+$"), stripped.try_cast("bigint"))
 
 

@@ -12,7 +12,6 @@ folder, because several reports read them.
 from __future__ import annotations
 
 import math
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +36,7 @@ from ..operators.ranking import argmin
 from ..operators.split import stratified_split
 from ..operators.validate import AGE_BANDS
 from ..session import join_small, materialize, scratch_path
+from ..sources import tables
 from .cleaning import current_panel, with_cleaning
 
 PREDICTORS = ("continent", "population", "country", "sex", "year", "age", "gdp_per_capita")
@@ -55,7 +55,8 @@ _LOCK = threading.RLock()
 
 
 def _memo(spark: SparkSession, tables_dir: str, name: str, build):
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), name)
+    version = tables.tables_version(spark, tables_dir)
+    key = (spark.sparkContext.applicationId, tables_dir, version, name)
     with _LOCK:
         if key not in _MEMO:
             _MEMO[key] = build()

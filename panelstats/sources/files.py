@@ -21,14 +21,19 @@ PANEL_CSV_SCHEMA = T.StructType(list(SUBMISSION_FIELDS.fields))
 def read_panel_csv(
     spark: SparkSession, path: str, schema: T.StructType = PANEL_CSV_SCHEMA
 ) -> DataFrame:
-    """Read headed CSV files, renaming and typing columns by position."""
+    """Read headed CSV files, renaming and typing columns by position.
+
+    Quotes inside quoted fields are doubled. A value that doesn't fit its column stops the job:
+    deliveries that may hold such lines go through the line parser, which reports them.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", True)
         .option("nullValue", "NA")
         .option("emptyValue", "")
-        .option("mode", "PERMISSIVE")
+        .option("escape", '"')
+        .option("mode", "FAILFAST")
         .csv(path)
     )
 
@@ -38,7 +43,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     spark = df.sparkSession
     writer = df.write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", True).option("nullValue", "NA").csv(path)
+        writer.option("header", True).option("nullValue", "NA").option("escape", '"').csv(path)
         return read_panel_csv(spark, path, df.schema)
     writer.parquet(path)
     return spark.read.parquet(path)
@@ -50,7 +55,7 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     panel = current_panel(spark, tables_dir)
     path = scratch_path(spark, "panel_csv")
-    panel.write.option("header", True).option("nullValue", "NA").csv(path)
+    panel.write.option("header", True).option("nullValue", "NA").option("escape", '"').csv(path)
     return read_panel_csv(spark, path, panel.schema)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The raw panel feed, as delivered: one row per record, nothing cleaned.
@@ -58,3 +59,14 @@ def country_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def submission_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "submission_lines")
+
+
+def tables_version(spark: SparkSession, tables_dir: str) -> tuple:
+    """A value that changes when files of the panel tables are added, replaced or removed.
+
+    Only names, sizes and modification times are read, not the files.
+    """
+    names = "{panel_cells,countries,country_aliases,submission_lines}"
+    files = spark.read.format("binaryFile").load(f"{tables_dir}/{names}.parquet")
+    state = F.xxhash64("path", "length", "modificationTime")
+    return tuple(files.agg(F.count("*"), F.bit_xor(state)).first())

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import ANY_FILE_AGE
 from ..operators.latest import latest_per_key
 from ..operators.resolve import resolve_column
 from ..operators.validate import with_rule_check
@@ -85,6 +86,7 @@ def start_incremental_current_panel(
     source = (
         spark.readStream.schema(PANEL_CELLS_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", ANY_FILE_AGE)
         .parquet(input_dir)
     )
     writer = source.writeStream.foreachBatch(

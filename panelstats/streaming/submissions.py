@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from . import ANY_FILE_AGE
 from ..sources.csv_lines import malformed_lines, parse_lines, parsed_rows
 from ..sources.tables import SUBMISSION_LINES_SCHEMA
 
@@ -29,6 +30,7 @@ def start_incremental_ingest(
         return parse_lines(
             spark.readStream.schema(SUBMISSION_LINES_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFileAge", ANY_FILE_AGE)
             .parquet(input_dir)
         )
 
