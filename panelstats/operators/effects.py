@@ -119,6 +119,23 @@ def sweep_rmse(fitted: DataFrame) -> DataFrame:
     )
 
 
+def score_combinations(combos: DataFrame, effects: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows that took no part in the fit, as key combinations, with ``_pred`` for every lambda.
+
+    ``effects`` is the written effects table of a fit. A level that it lacks adds 0."""
+    out = combos.crossJoin(
+        F.broadcast(effects.where("step = 0").select("lambda", F.col("effect").alias("_pred")))
+    )
+    for step, key in enumerate(keys, start=1):
+        found = effects.where(F.col("step") == step).select("lambda", "level", "effect")
+        out = join_null_safe(
+            out.withColumn("level", F.col(key).cast("string")), found, ["lambda", "level"], "left"
+        )
+        effect = F.coalesce(F.col("effect"), F.lit(0.0))
+        out = out.withColumn("_pred", F.col("_pred") + effect).drop("level", "effect")
+    return out
+
+
 def predict_rows(
     df: DataFrame, fitted: DataFrame, keys: Sequence[str], lam: float
 ) -> DataFrame:

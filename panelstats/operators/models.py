@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel, RandomForestRegressor
@@ -163,11 +164,12 @@ def encoder_stages(design: Design) -> list:
     return stages
 
 
-def _finish_stage(prediction_col: str) -> SQLTransformer:
-    drop = "_features"
+def _finish_stage(prediction_col: str, helpers: Sequence[str]) -> SQLTransformer:
+    """Keeps the prediction of complete rows and drops the columns that only served it."""
+    dropped = ", ".join(f"`{c}`" for c in ["_raw_pred", "_features", *helpers])
     return SQLTransformer(
         statement=(
-            f"SELECT * EXCEPT (`_raw_pred`, `{drop}`), "
+            f"SELECT * EXCEPT ({dropped}), "
             f"CASE WHEN `_seen` THEN `_raw_pred` END AS `{prediction_col}` FROM __THIS__"
         )
     )
@@ -177,14 +179,14 @@ def _finish_stage(prediction_col: str) -> SQLTransformer:
 class FittedModel:
     pipeline: PipelineModel
     prediction_col: str
-    helpers: list[str]
     design: Design | None = None
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the prediction column (NULL for rows with a level unseen in training or a missing number)."""
-        return self.pipeline.transform(df).drop(*self.helpers)
+        return self.pipeline.transform(df)
 
     def save(self, path: str) -> None:
+        """Keep the model; ``PipelineModel.load(path)`` scores rows as this one does."""
         self.pipeline.write().save(path)
 
 
@@ -196,8 +198,12 @@ def fit_ols(
     baselines: dict[str, str] | None = None,
     prediction_col: str = "prediction",
     like: Design | None = None,
+    solver: str = "normal",
 ) -> FittedModel:
-    """Least squares with an intercept, solved through the normal equations.
+    """Least squares with an intercept, solved exactly through the normal equations.
+
+    MLlib solves those for at most 4,096 terms and raises an error beyond. A caller with more
+    can ask for the iterative ``l-bfgs`` solver, whose fit is approximate.
 
     ``like`` reuses the categorical levels, baselines and dropped categories of an earlier
     design on the same training rows instead of collecting them again."""
@@ -211,19 +217,19 @@ def fit_ols(
         featuresCol="_features",
         labelCol=label,
         predictionCol="_raw_pred",
-        solver="normal" if len(design.feature_names()) <= 4096 else "l-bfgs",
+        solver=solver,
         regParam=0.0,
         fitIntercept=True,
     )
-    pipe = Pipeline(stages=[*encoder_stages(design), lr, _finish_stage(prediction_col)])
-    helpers = design.helper_columns()
+    finish = _finish_stage(prediction_col, design.helper_columns())
+    pipe = Pipeline(stages=[*encoder_stages(design), lr, finish])
     fitted = pipe.fit(train.dropna(subset=[label, *numeric]))
     encoders = [st for st in fitted.stages if isinstance(st, OneHotEncoderModel)]
     if encoders:
         design.encoder = encoders[0]
         if like is not None and like.encoder is None and design.levels is like.levels:
             like.encoder = encoders[0]
-    return FittedModel(fitted, prediction_col, helpers, design)
+    return FittedModel(fitted, prediction_col, design)
 
 
 def ols_coefficients(model: FittedModel) -> dict[str, float]:
@@ -234,36 +240,58 @@ def ols_coefficients(model: FittedModel) -> dict[str, float]:
     return out
 
 
-def identified_numeric(
+@dataclass
+class PartialFit:
+    """Least squares seen through its numeric terms."""
+
+    rows: int
+    coefficients: dict[str, float | None]  # None where the data don't determine one
+    rmse: float
+
+
+def fit_numeric_terms(
     train: DataFrame,
+    label: str,
     numeric: Sequence[str],
     categorical: Sequence[str],
-    tol: float = 1e-9,
     baselines: dict[str, str] | None = None,
-) -> tuple[list[str], Design]:
-    """Numeric predictors not explained exactly by the others (their coefficient is unique),
-    and the categorical design shared by the checks, for reuse in the final fit."""
-    shared = build_design(train, [], categorical, baselines)
-    if not numeric:
-        return [], shared
-    scored = train
-    sums = []
-    for i, x in enumerate(numeric):
-        others = [v for v in numeric if v != x]
-        model = fit_ols(train, x, others, categorical, prediction_col=f"_fit_{i}", like=shared)
+    tol: float = 1e-9,
+) -> PartialFit:
+    """Coefficients of the numeric terms and RMSE of least squares on all terms.
+
+    What the categories leave unexplained of the label and of each numeric term holds all that
+    is needed (Frisch, Waugh and Lovell): one small matrix of products of these residuals gives
+    the coefficients, the RMSE and the terms that are combinations of others. Rows with a missing
+    number are left out."""
+    rows = train.dropna(subset=[label, *numeric])
+    shared = build_design(rows, [], categorical, baselines)
+    names = [*numeric, label]
+    scored = rows
+    for i, name in enumerate(names):
+        model = fit_ols(rows, name, [], categorical, prediction_col=f"_fit_{i}", like=shared)
         scored = model.transform(scored)
-        sums += [
-            F.sum((F.col(x) - F.col(f"_fit_{i}")) ** 2).alias(f"rss{i}"),
-            (F.variance(F.col(x)) * (F.count(F.col(x)) - 1)).alias(f"tss{i}"),
-        ]
-    # One pass scores every check.
-    stats = scored.agg(*sums).first()
-    kept = [
-        x
-        for i, x in enumerate(numeric)
-        if stats[f"tss{i}"] and stats[f"rss{i}"] / stats[f"tss{i}"] > tol
-    ]
-    return kept, shared
+    left = [F.col(name) - F.col(f"_fit_{i}") for i, name in enumerate(names)]
+    stats = scored.agg(
+        F.count(F.lit(1)),
+        *[F.var_pop(name) * F.count(name) for name in names],
+        *[F.sum(x * y) for x in left for y in left],
+    ).first()
+    n, k = stats[0], len(names)
+    spread = np.array(stats[1 : k + 1], float)
+    products = np.array(stats[k + 1 :], float).reshape(k, k)
+    free = [i for i in range(k - 1) if spread[i] and products[i, i] > tol * spread[i]]
+    scale = np.sqrt(np.diag(products)[free])
+    correlation = products[np.ix_(free, free)] / np.outer(scale, scale)
+    towards = products[free, -1] / scale
+    values, vectors = np.linalg.eigh(correlation) if free else (np.zeros(0), np.zeros((0, 0)))
+    solid = values > tol
+    solved = vectors[:, solid] @ ((vectors[:, solid].T @ towards) / values[solid])
+    tied = (np.abs(vectors[:, ~solid]) > 1e-4).any(axis=1)
+    found = {
+        numeric[i]: float(solved[j] / scale[j]) for j, i in enumerate(free) if not tied[j]
+    }
+    unexplained = max(0.0, products[-1, -1] - solved @ towards)
+    return PartialFit(n, {x: found.get(x) for x in numeric}, float(np.sqrt(unexplained / n)))
 
 
 def target_order(train: DataFrame, predictors: Sequence[str], label: str) -> DataFrame:
@@ -331,13 +359,13 @@ def fit_forest(
         maxMemoryInMB=1024,
         cacheNodeIds=True,
     )
+    helpers = ["_seen", *[f"_o_{c}" for c in categorical], *[f"_n_{c}" for c in numeric]]
     stages = [
         SQLTransformer(statement=order_encoder_sql(orders, global_mean, categorical)),
         SQLTransformer(statement=f"SELECT *, {num_sql}, {present} AS `_seen` FROM __THIS__"),
         VectorAssembler(inputCols=cols, outputCol="_features"),
         rf,
-        _finish_stage(prediction_col),
+        _finish_stage(prediction_col, helpers),
     ]
     model = Pipeline(stages=stages).fit(train.dropna(subset=[label, *numeric]))
-    helpers = ["_seen", *[f"_o_{c}" for c in categorical], *[f"_n_{c}" for c in numeric]]
-    return FittedModel(model, prediction_col, helpers), orders_df
+    return FittedModel(model, prediction_col), orders_df

@@ -5,91 +5,68 @@ cut points give at most four strata, the first closed on both sides and the othe
 the right. From a stratum of n rows exactly ceil(p * n) rows are drawn, those with the smallest
 key md5("<seed>:<id>") (ties by id), so the draw depends only on the seed and the row ids.
 
-Scale: ranking a whole stratum would put a quarter of the table in one task. Instead rows are
-counted per (stratum, 16-bit hash bucket), a table of at most 4 x 65,536 rows; its running
-counts decide every bucket wholly in or wholly out except the one bucket per stratum holding
-the cut-off, and only the rows of that bucket are ranked.
+Scale: quantiles come from counts per distinct value, so a value that half the rows share is one
+row, and the counts are summed range by range. The draw looks for one cut-off key per stratum:
+rows are counted per (stratum, 16-bit hash bucket), and only the rows of the bucket in which the
+cut-off lies are ranked. One projection then marks every row.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import join_small
+from ..session import materialize
 
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
-# Above this many values, exact quantiles use the two-pass bracketing method.
-IN_MEMORY_QUANTILE_ROWS = 5_000_000
-
-
-def _exact_by_bracketing(values: DataFrame, probs, n: int, accuracy: int = 1_000_000) -> list:
-    """Exact type-7 quantiles without holding all values in one task.
-
-    A sketch brackets each needed order statistic within +-2/accuracy of its rank; only the
-    values inside the bracket (a few per million) are ranked exactly."""
-    eps = 2.0 / accuracy
-    ranks = set()
-    for p in probs:
-        h = (n - 1) * p
-        ranks.update({math.floor(h), math.ceil(h)})
-    ranks = sorted(ranks)
-    lo_p = [max(0.0, r / max(n - 1, 1) - eps) for r in ranks]
-    hi_p = [min(1.0, r / max(n - 1, 1) + eps) for r in ranks]
-    sketch = values.agg(
-        F.percentile_approx("x", lo_p, accuracy).alias("lo"),
-        F.percentile_approx("x", hi_p, accuracy).alias("hi"),
-    ).first()
-    found = {}
-    for r, lo, hi in zip(ranks, sketch["lo"], sketch["hi"]):
-        counts = values.agg(
-            F.count_if(F.col("x") < lo).alias("below"),
-            F.count_if((F.col("x") >= lo) & (F.col("x") <= hi)).alias("inside"),
-        ).first()
-        within = r - counts["below"]  # 0-based rank inside the bracket
-        if within < 0 or within >= counts["inside"]:
-            # The sketch missed (it cannot for a correct sketch); fall back to exact counting.
-            lo, hi = None, None
-            window = values
-            within = r
-        else:
-            window = values.where((F.col("x") >= lo) & (F.col("x") <= hi))
-        row = (
-            window.select(F.row_number().over(Window.orderBy("x")).alias("pos"), "x")
-            .where(F.col("pos") == within + 1)
-            .first()
-        )
-        found[r] = row["x"]
-    out = []
-    for p in probs:
-        h = (n - 1) * p
-        a, b = found[math.floor(h)], found[math.ceil(h)]
-        out.append(a + (h - math.floor(h)) * (b - a))
-    return out
-
-
-def exact_quantiles(
-    df: DataFrame, col: str, probs=QUARTILES, in_memory_rows: int = IN_MEMORY_QUANTILE_ROWS
-) -> DataFrame:
-    """One row with ``cuts``: the exact linearly interpolated quantiles of ``col``."""
+
+
+def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float] = QUARTILES) -> list[float]:
+    """The exact linearly interpolated quantiles of ``col``; NULLs don't count.
+
+    An empty column has no quantiles and gives an empty list."""
     values = df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
-    n = values.count()
-    spark = df.sparkSession
-    if n <= in_memory_rows:
-        return values.agg(F.percentile("x", list(probs)).alias("cuts"))
-    cuts = _exact_by_bracketing(values, probs, n)
-    return spark.createDataFrame([(cuts,)], "cuts array<double>")
+    # Written, since the ranges are drawn from a sample and must stay the same for both passes.
+    counts = materialize(
+        values.groupBy("x")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .repartitionByRange("x")
+        .withColumn("part", F.spark_partition_id()),
+        "value_counts",
+    )
+    # One row per partition.
+    parts = counts.groupBy("part").agg(F.min("x").alias("first"), F.sum("n").alias("n")).collect()
+    total, before = 0, {}
+    for part in sorted(parts, key=lambda r: r["first"]):
+        before[part["part"]] = total
+        total += part["n"]
+    if not total:
+        return []
+    places = [(total - 1) * p for p in probs]
+    ranks = sorted({r for h in places for r in (math.floor(h), math.ceil(h))})
+    holding = {max((b, k) for k, b in before.items() if b <= r)[1] for r in ranks}
+    offsets = F.create_map(*[F.lit(v) for k in holding for v in (k, before[k])])
+    up_to = F.sum("n").over(Window.partitionBy("part").orderBy("x")) + offsets[F.col("part")]
+    found = (
+        counts.where(F.col("part").isin(*holding))
+        .withColumn("up_to", up_to)
+        .agg(*[F.min(F.when(F.col("up_to") > r, F.col("x"))).alias(f"r{r}") for r in ranks])
+        .first()
+    )
+    low = [found[f"r{math.floor(h)}"] for h in places]
+    high = [found[f"r{math.ceil(h)}"] for h in places]
+    return [a + (h - math.floor(h)) * (b - a) for h, a, b in zip(places, low, high)]
 
 
-def assign_strata(df: DataFrame, target: str, cuts: DataFrame) -> DataFrame:
-    """Add ``stratum`` (1..4): the first stratum is [c0, c1], later ones (c(k-1), ck]."""
-    d = F.array_sort(F.array_distinct(F.col("cuts")))
-    bounded = cuts.select(d.alias("_d"))
-    interior = F.slice(F.col("_d"), 2, F.greatest(F.size(F.col("_d")) - 2, F.lit(0)))
-    stratum = 1 + F.size(F.filter(interior, lambda c: F.col(target) > c))
-    return df.crossJoin(F.broadcast(bounded)).withColumn("stratum", stratum.cast("int")).drop("_d")
+def stratum_of(target: str, cuts: Sequence[float]) -> F.Column:
+    """The stratum (1..4) of a row: the first is [c0, c1], later ones (c(k-1), ck]."""
+    stratum = F.lit(1)
+    for cut in sorted(set(cuts))[1:-1]:
+        stratum = stratum + (F.col(target) > F.lit(cut)).cast("int")
+    return stratum
 
 
 def draw_key(id_col: str, seed: int) -> F.Column:
@@ -98,42 +75,45 @@ def draw_key(id_col: str, seed: int) -> F.Column:
 
 
 def stratified_split(
-    df: DataFrame,
-    target: str,
-    id_col: str,
-    fraction: float = 0.2,
-    seed: int = 1,
-    in_memory_rows: int = IN_MEMORY_QUANTILE_ROWS,
+    df: DataFrame, target: str, id_col: str, fraction: float = 0.2, seed: int = 1
 ) -> DataFrame:
-    """``df`` with ``stratum`` and ``is_test``: exactly ceil(fraction * n) test rows per stratum."""
-    cuts = exact_quantiles(df, target, QUARTILES, in_memory_rows)
-    strat = assign_strata(df.where(F.col(target).isNotNull()), target, cuts)
-    strat = strat.withColumn("_key", draw_key(id_col, seed)).withColumn(
-        "_bucket", F.conv(F.substring("_key", 1, 4), 16, 10).cast("int")
+    """``df`` with ``stratum`` and ``is_test``: exactly ceil(fraction * n) test rows per stratum.
+
+    ``id_col`` must be unique. Rows without a target are left out."""
+    rows = df.where(F.col(target).isNotNull()).withColumn(
+        "stratum", stratum_of(target, exact_quantiles(df, target))
+    )
+    key = draw_key(id_col, seed)
+    keyed = rows.select("stratum", key.alias("key"), F.col(id_col).alias("id")).withColumn(
+        "bucket", F.substring("key", 1, 4)
+    )
+    # At most 65,536 rows per stratum, whatever the number of rows.
+    counts = keyed.groupBy("stratum", "bucket").agg(F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy("stratum")
+    up_to = F.sum("n").over(whole.orderBy("bucket"))
+    take = F.ceil(F.lit(fraction) * F.sum("n").over(whole))
+    last_buckets = (
+        counts.select("stratum", "bucket", "n", up_to.alias("up_to"), take.alias("take"))
+        .where("take > up_to - n and take <= up_to")
+        .collect()
     )
-    counts = strat.groupBy("stratum", "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    w = Window.partitionBy("stratum").orderBy("_bucket")
-    counts = (
-        counts.withColumn(
-            "_before",
-            F.coalesce(
-                F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-            ),
-        )
-        .withColumn("_n", F.sum("_cnt").over(Window.partitionBy("stratum")))
-        .withColumn("_take", F.ceil(F.lit(fraction) * F.col("_n")).cast("bigint"))
-        .select("stratum", "_bucket", "_cnt", "_before", "_take")
+    if not last_buckets:
+        return rows.withColumn("is_test", F.lit(False))
+    cut_off = None
+    for b in last_buckets:
+        here = (F.col("stratum") == b["stratum"]) & (F.col("bucket") == b["bucket"])
+        left = F.when(here, int(b["take"] - b["up_to"] + b["n"]))
+        cut_off = left if cut_off is None else F.coalesce(cut_off, left)
+    position = F.row_number().over(Window.partitionBy("stratum").orderBy("key", "id"))
+    last_rows = (
+        keyed.withColumn("left", cut_off)
+        .where("left is not null")
+        .withColumn("position", position)
+        .where("position = left")
+        .collect()
     )
-    joined = join_small(strat, counts, ["stratum", "_bucket"], "inner")
-    full = F.col("_before") + F.col("_cnt") <= F.col("_take")
-    none = F.col("_before") >= F.col("_take")
-    settled = joined.where(full | none).withColumn("is_test", full)
-    partial = joined.where(~(full | none))
-    ranked = partial.withColumn(
-        "_pos",
-        F.row_number().over(
-            Window.partitionBy("stratum", "_bucket").orderBy("_key", F.col(id_col))
-        ),
-    ).withColumn("is_test", F.col("_before") + F.col("_pos") <= F.col("_take"))
-    helpers = ["_key", "_bucket", "_cnt", "_before", "_take"]
-    return settled.drop(*helpers).unionByName(ranked.drop(*helpers, "_pos"))
+    is_test = F.lit(False)
+    for r in last_rows:
+        drawn = (key < r["key"]) | ((key == r["key"]) & (F.col(id_col) <= F.lit(r["id"])))
+        is_test = F.when(F.col("stratum") == r["stratum"], drawn).otherwise(is_test)
+    return rows.withColumn("is_test", is_test)

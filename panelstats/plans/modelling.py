@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import threading
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +23,14 @@ from ..operators.effects import (
     fit_on_combinations,
     key_combinations,
     predict_rows,
+    score_combinations,
     sweep_rmse,
 )
 from ..operators.models import (
     FittedModel,
     fit_forest,
+    fit_numeric_terms,
     fit_ols,
-    identified_numeric,
-    ols_coefficients,
     target_order,
 )
 from ..operators.ranking import argmin
@@ -224,6 +225,23 @@ def target_order_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- least squares and forest
 
 
+def effects_holdout_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RMSE (log scale) per penalty on the holdout rows, fitted on the training rows only.
+
+    ``is_best`` marks the smallest penalty with the lowest RMSE."""
+    split = _split(spark, tables_dir, "all")
+    effects, _ = _effects_fit(split.where(~F.col("is_test")), LAMBDAS)
+    holdout = key_combinations(split.where(F.col("is_test")), EFFECT_KEYS, "rate_log")
+    scored = score_combinations(holdout, materialize(effects, "effects"), EFFECT_KEYS)
+    sweep = materialize(sweep_rmse(scored), "holdout_sweep")
+    # Both sides of these joins have one row or one row per penalty.
+    best = argmin(sweep, "rmse", "lambda").select(F.col("lambda").alias("_best"))
+    rows = holdout.agg(F.sum("_n").cast("long").alias("rows"))
+    return sweep.crossJoin(F.broadcast(rows)).crossJoin(F.broadcast(best)).select(
+        "lambda", "rows", "rmse", (F.col("lambda") == F.col("_best")).alias("is_best")
+    )
+
+
 def _ols_model(spark: SparkSession, tables_dir: str, scenario: str = "all") -> FittedModel:
     def build():
         train = _split(spark, tables_dir, scenario).where(~F.col("is_test"))
@@ -252,10 +270,12 @@ def _forest_model(
     return _memo(spark, tables_dir, f"forest:{scenario}:{num_trees}", build)
 
 
-def save_models(spark: SparkSession, tables_dir: str, path: str) -> None:
+def save_models(
+    spark: SparkSession, tables_dir: str, path: str, num_trees: int = 500
+) -> None:
     """Keep the fitted least-squares and forest pipelines for scoring new rows."""
     _ols_model(spark, tables_dir).save(f"{path}/ols")
-    _forest_model(spark, tables_dir).save(f"{path}/forest")
+    _forest_model(spark, tables_dir, num_trees=num_trees).save(f"{path}/forest")
 
 
 def ols_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,20 +291,19 @@ def ols_fixed_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _with_target(current_panel(spark, tables_dir)).withColumn(
         "year_level", F.col("year").cast("string")
     )
-    numeric = ["population", "gdp_per_capita"]
-    categorical = ["country", "sex", "year_level", "age"]
-    usable, shared = identified_numeric(rows, numeric, categorical, baselines=BASELINES)
-    model = fit_ols(rows, "rate_log", usable, categorical, BASELINES, "fit", like=shared)
-    coefs = ols_coefficients(model)
-    stats = model.transform(rows).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sqrt(F.avg((F.col("fit") - F.col("rate_log")) ** 2)).alias("train_rmse"),
+    fit = fit_numeric_terms(
+        rows,
+        "rate_log",
+        ["population", "gdp_per_capita"],
+        ["country", "sex", "year_level", "age"],
+        BASELINES,
     )
-    return stats.select(
-        "rows",
-        F.lit(coefs.get("population")).cast("double").alias("population_coef"),
-        F.lit(coefs.get("gdp_per_capita")).cast("double").alias("gdp_per_capita_coef"),
-        "train_rmse",
+    result = (
+        fit.rows, fit.coefficients["population"], fit.coefficients["gdp_per_capita"], fit.rmse
+    )
+    return spark.createDataFrame(
+        [result],
+        "rows long, population_coef double, gdp_per_capita_coef double, train_rmse double",
     )
 
 
@@ -403,12 +422,18 @@ def log_scale_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def score_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid delivered cells scored with the kept least-squares model."""
+def score_submissions(
+    spark: SparkSession, tables_dir: str, models_path: str | None = None
+) -> DataFrame:
+    """Valid delivered cells scored with the least-squares model: the one that
+    :func:`save_models` kept under ``models_path``, or one fitted on the folder's panel."""
     from .submissions import valid_submissions
 
     subs = valid_submissions(spark, tables_dir)
-    scored = _ols_model(spark, tables_dir).transform(subs)
+    if models_path:
+        scored = PipelineModel.load(f"{models_path}/ols").transform(subs)
+    else:
+        scored = _ols_model(spark, tables_dir).transform(subs)
     return scored.select(
         "line_id", F.col("lm").alias("prediction"), from_log_target("lm").alias("predicted_rate")
     )

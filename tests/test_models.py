@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -11,9 +13,10 @@ from panelstats.operators.effects import (
     fit_on_combinations,
     key_combinations,
     predict_from_effects,
+    score_combinations,
     sweep_rmse,
 )
-from panelstats.operators.models import fit_forest, fit_ols, identified_numeric, ols_coefficients
+from panelstats.operators.models import fit_forest, fit_numeric_terms, fit_ols, ols_coefficients
 from panelstats.plans import modelling
 
 
@@ -44,6 +47,17 @@ def test_effects_on_new_rows_add_zero_for_unseen_levels(spark):
     assert got == {("x", "p"): 1.0, ("z", "q"): 5.0}
 
 
+def test_effects_score_rows_outside_the_fit_for_every_penalty(spark):
+    df = _four_rows(spark)
+    effects, _ = fit_on_combinations(key_combinations(df, ["a", "b"], "y"), ["a", "b"], [0.0, 2.0])
+    new = spark.createDataFrame([("x", "p", 2.0), ("z", None, 5.0)], "a string, b string, y double")
+    scored = score_combinations(key_combinations(new, ["a", "b"], "y"), effects, ["a", "b"])
+    got = {(r["lambda"], r["a"]): r["_pred"] for r in scored.collect()}
+    assert got == {(0.0, "x"): 1.0, (0.0, "z"): 4.0, (2.0, "x"): 2.5, (2.0, "z"): 4.0}
+    rmse = {r["lambda"]: r["rmse"] for r in sweep_rmse(scored).collect()}
+    assert rmse[0.0] == pytest.approx(1.0) and rmse[2.0] == pytest.approx(math.sqrt(0.625))
+
+
 def _ols_data(spark, n=400, seed=3):
     rng = np.random.default_rng(seed)
     g = rng.integers(0, 5, n)
@@ -84,17 +98,30 @@ def test_ols_names_each_dummy_with_a_chosen_baseline(spark):
     assert set(model.transform(df).columns) == set(df.columns) | {"prediction"}
 
 
-def test_identification_flags_numeric_terms_spanned_by_the_others(spark):
-    df, *_ = _ols_data(spark)
-    rng = np.random.default_rng(7)
-    w = {i: float(v) for i, v in enumerate(rng.normal(size=400))}
-    wdf = spark.createDataFrame(list(w.items()), "id long, w double")
+def test_numeric_terms_spanned_by_others_have_no_coefficient(spark):
+    df, x, g, h, y = _ols_data(spark)
+    w = np.random.default_rng(7).normal(size=400)
+    wdf = spark.createDataFrame([(i, float(v)) for i, v in enumerate(w)], "id long, w double")
     df = df.join(wdf, "id").withColumn(
         "z", 3 * F.col("x") + F.substring("g", 2, 1).cast("double")
     )
-    kept, shared = identified_numeric(df, ["x", "z", "w"], ["g", "h"])
-    assert kept == ["w"]
-    assert shared.levels["g"] == ["g0", "g1", "g2", "g3", "g4"]
+    fit = fit_numeric_terms(df, "y", ["x", "z", "w"], ["g", "h"])
+    X = np.column_stack(
+        [np.ones(400), x, w] + [g == k for k in range(1, 5)] + [h == k for k in (1, 2)]
+    ).astype(float)
+    beta, *_ = np.linalg.lstsq(X, y, rcond=None)
+    assert fit.coefficients["x"] is None and fit.coefficients["z"] is None
+    assert fit.coefficients["w"] == pytest.approx(beta[2], rel=1e-6)
+    assert fit.rows == 400
+    assert fit.rmse == pytest.approx(np.sqrt(np.mean((X @ beta - y) ** 2)), rel=1e-6)
+
+
+def test_a_label_explained_by_collinear_terms_has_no_error(spark):
+    df, *_ = _ols_data(spark)
+    df = df.withColumn("double_x", 2 * F.col("x")).withColumn("y", 30 * F.col("x"))
+    fit = fit_numeric_terms(df, "y", ["x", "double_x"], ["g"])
+    assert fit.coefficients == {"x": None, "double_x": None}
+    assert fit.rmse == pytest.approx(0, abs=1e-5)
 
 
 def test_models_sharing_an_encoder_save_and_score_alike(spark, tmp_path):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from panelstats.operators.aggregate import two_level
 from panelstats.operators.distribution import box_outliers, box_stats, histogram, linear_trend
 from panelstats.operators.ranking import argmin, level_order, top_n_ties
 from panelstats.operators.resolve import country_lookup
-from panelstats.operators.split import exact_quantiles, stratified_split
+from panelstats.operators.split import QUARTILES, exact_quantiles, stratified_split
 from panelstats.operators.validate import age_band, band_order
 
 
@@ -115,7 +116,7 @@ def test_linear_trend_closed_form(spark):
     assert rows[0]["slope"] == pytest.approx(0.6) and rows[0]["intercept"] == pytest.approx(2.2)
     assert rows[0]["x"] == 1.0 and rows[-1]["x"] == 5.0
     s = math.sqrt(2.4 / 3)
-    half = t_quantile_value(3) * s * math.sqrt(1 / 5 + (1 - 3) ** 2 / 10)
+    half = 3.182446305 * s * math.sqrt(1 / 5 + (1 - 3) ** 2 / 10)
     assert rows[0]["upper"] - rows[0]["fit"] == pytest.approx(half)
 
 
@@ -183,8 +184,27 @@ def test_split_ignores_partitioning(spark):
     assert all(r["t"] == math.ceil(0.2 * r["n"]) for r in per)
 
 
-def test_bracketed_quantiles_equal_in_memory_ones(spark):
-    df = spark.createDataFrame([(float((i * 7919) % 1013) / 7.0,) for i in range(3000)], "x double")
-    exact = exact_quantiles(df, "x").first()["cuts"]
-    bracketed = exact_quantiles(df, "x", in_memory_rows=10).first()["cuts"]
-    assert bracketed == pytest.approx(exact, rel=1e-12)
+def test_quantiles_equal_interpolation_over_sorted_values(spark):
+    values = [float((i * 7919) % 1013) / 7.0 for i in range(3000)]
+    df = spark.createDataFrame([(x,) for x in [*values, None]], "x double")
+    assert exact_quantiles(df, "x") == pytest.approx(np.quantile(values, QUARTILES), rel=1e-12)
+    assert exact_quantiles(df.where("x < 0"), "x") == []
+    assert exact_quantiles(df.limit(1), "x") == [values[0]] * 5
+
+
+def test_split_with_most_values_equal(spark):
+    values = [0.0] * 600 + [float(i) for i in range(1, 401)]
+    df = spark.createDataFrame(list(enumerate(values)), "id long, y double")
+    assert exact_quantiles(df, "y") == pytest.approx(np.quantile(values, QUARTILES))
+    split = stratified_split(df, "y", "id")
+    per = split.groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), F.count_if("is_test").alias("t"))
+    # The 0, 25 and 50% cuts coincide at 0, so the first stratum holds all values up to 75%.
+    assert {(r["stratum"], r["n"], r["t"]) for r in per.collect()} == {(1, 750, 150), (2, 250, 50)}
+    plan = split._jdf.queryExecution().toString()
+    assert "Window" not in plan and "SinglePartition" not in plan
+
+
+def test_split_of_an_empty_table(spark):
+    df = spark.createDataFrame([], "id long, y double")
+    assert stratified_split(df, "y", "id").columns == ["id", "y", "stratum", "is_test"]
+    assert stratified_split(df, "y", "id").count() == 0
