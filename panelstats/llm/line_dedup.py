@@ -27,6 +27,8 @@ from panelstats.session import join_small, materialize
 _LINE_END = re.compile(r"\n+|(?<=[.!?])\s+")
 # A chunk ends after this many lines at the latest.
 MAX_CHUNK_LINES = 16
+# The places of a common piece are compared in shares of about this many.
+SHARE_PLACES = 2_000
 _MASK = (1 << 64) - 1
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -126,7 +128,9 @@ def remove_repeated_passages(
     found_schema = pa.schema(
         [("text_id", pa.int64()), ("piece", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]
     )
-    owned_schema = pa.schema([("piece", pa.int64()), ("owned", pa.string())])
+    owned_schema = pa.schema(
+        [("piece", pa.int64()), ("shares", pa.int32()), ("owned", pa.string())]
+    )
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _batches(
@@ -142,7 +146,7 @@ def remove_repeated_passages(
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _batches(
             (
-                (piece["piece"], value[piece["start"] : piece["end"]])
+                (piece["piece"], piece["shares"], value[piece["start"] : piece["end"]])
                 for batch in batches
                 for value, owned in zip(*(x.to_pylist() for x in batch.columns))
                 for piece in owned
@@ -159,9 +163,13 @@ def remove_repeated_passages(
     )
     repeated = materialize(
         found.groupBy("piece")
-        .agg(F.min("text_id").alias("owner"), F.max("text_id").alias("other"))
+        .agg(
+            F.min("text_id").alias("owner"),
+            F.max("text_id").alias("other"),
+            F.ceil(F.count("piece") / SHARE_PLACES).cast("int").alias("shares"),
+        )
         .where("owner != other")
-        .select("piece", "owner"),
+        .select("piece", "owner", "shares"),
         "repeated",
     )
     places = materialize(join_small(found, repeated, "piece", "inner", 500_000), "places")
@@ -169,19 +177,21 @@ def remove_repeated_passages(
         places.where("text_id = owner")
         .dropDuplicates(["piece"])
         .groupBy("text_id")
-        .agg(F.collect_list(F.struct("piece", "start", "end")).alias("pieces"))
+        .agg(F.collect_list(F.struct("piece", "start", "end", "shares")).alias("pieces"))
     )
     owned = (
         join_small(texts, materialize(owners, "owners"), "text_id", "inner", 50_000)
         .select("text", "pieces")
-        .mapInArrow(extract, "piece long, owned string")
+        .mapInArrow(extract, "piece long, shares int, owned string")
         .dropDuplicates(["piece"])
+        .select("piece", "owned", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
     )
     # The lists are as long as their texts, which one task holds anyway.
     removals = (
         places.where("text_id != owner")
         .dropDuplicates(["text_id", "start", "end"])
-        .join(owned, "piece")
+        .withColumn("share", F.pmod("text_id", "shares").cast("int"))
+        .join(owned, ["piece", "share"])
         .groupBy(F.col("text_id").alias("_text_id"))
         .agg(F.collect_list(F.struct("start", "end", "owned")).alias("_removals"))
     )

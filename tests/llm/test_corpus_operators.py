@@ -202,6 +202,17 @@ def test_repeated_passage_stays_in_one_text_only(spark, empty):
     assert line_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_a_common_passage_is_removed_alike_in_shares(spark, monkeypatch):
+    rng = random.Random(11)
+    passage = ". ".join(prose(rng, 12) for _ in range(8)) + "."
+    rows = [(i, f"{prose(rng, 30)}. {passage} {prose(rng, 30)}.", "x", None) for i in range(60)]
+    documents = spark.createDataFrame(rows, SCHEMA)
+    whole = set(line_dedup.remove_repeated_passages(documents).collect())
+    monkeypatch.setattr(line_dedup, "SHARE_PLACES", 7)
+    assert set(line_dedup.remove_repeated_passages(documents).collect()) == whole
+    assert sum(passage[200:300] in r["text"] for r in whole) == 1
+
+
 def test_language_model_counts_are_exact_and_word_order_helps(spark, documents, empty, rows):
     held = {r[0] for r in rows if r[0] % 4 == 1}
     texts = {r[0]: language_model.tokens(r[1]) for r in rows}
