@@ -217,12 +217,15 @@ def write_current_panel(spark: SparkSession, tables_dir: str, path: str) -> Data
 
 
 def validate_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine: panel rows that break a rule, one row per record_id with the first reason."""
-    return quarantine_from_classified(classified_cells(spark, tables_dir))
+    """Quarantine: panel rows that break a rule, one row per record_id with the first reason.
+
+    The rows are written as a table in a new folder."""
+    return write_quarantine(spark, tables_dir, scratch_path(spark, "quarantine"))
 
 
 def write_quarantine(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
-    return materialize(validate_cells(spark, tables_dir), "", path)
+    """Write the panel rows that break a rule to ``path``."""
+    return materialize(quarantine_from_classified(classified_cells(spark, tables_dir)), "", path)
 
 
 def superseded_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:

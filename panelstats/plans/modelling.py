@@ -86,9 +86,10 @@ def trimmed_panel(panel: DataFrame) -> DataFrame:
 
 
 def split_rows(panel: DataFrame) -> DataFrame:
-    """Panel rows with rate_log, stratum and is_test, materialised."""
+    """Panel rows with rate_log, stratum and is_test; training and holdout rows are written to
+    folders of their own."""
     split = stratified_split(_with_target(panel), "rate", "record_id", HOLDOUT, SEED)
-    return materialize(split, "split")
+    return materialize(split, "split", partition_by=["is_test"])
 
 
 def _split(spark: SparkSession, tables_dir: str, scenario: str) -> DataFrame:
@@ -344,8 +345,9 @@ def _metrics(scored: DataFrame) -> DataFrame:
 
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least squares against forest on the holdout: RMSE on the rate scale."""
-    return _metrics(_scored_holdout(spark, tables_dir)).select(
-        "model", "scale", "rows", "skipped", "rmse"
+    metrics = _metrics(_scored_holdout(spark, tables_dir))
+    return materialize(
+        metrics.select("model", "scale", "rows", "skipped", "rmse"), "model_comparison"
     )
 
 
@@ -355,8 +357,10 @@ def scenario_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
         _metrics(_scored_holdout(spark, tables_dir, s)).withColumn("scenario", F.lit(s))
         for s in ("all", "trimmed")
     ]
-    return parts[0].unionByName(parts[1]).select(
-        "scenario", "model", "scale", "rows", "skipped", "rmse"
+    metrics = parts[0].unionByName(parts[1])
+    return materialize(
+        metrics.select("scenario", "model", "scale", "rows", "skipped", "rmse"),
+        "scenario_comparison",
     )
 
 

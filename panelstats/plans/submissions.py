@@ -15,7 +15,7 @@ from ..functions.rates import row_rate
 from ..operators.latest import latest_per_key
 from ..operators.resolve import resolve_column
 from ..operators.validate import with_rule_check
-from ..session import join_small, materialize
+from ..session import join_small, materialize, scratch_path
 from ..sources import tables
 from ..sources.csv_lines import malformed_lines, parse_lines, parsed_rows
 from .cleaning import CURRENT_PANEL_COLUMNS, current_panel
@@ -23,11 +23,19 @@ from .cleaning import CURRENT_PANEL_COLUMNS, current_panel
 _CELL = ["country_code", "area", "year", "sex", "age"]
 
 
-def ingest_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parsed_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed row per well-formed data line of each delivery."""
     return parsed_rows(parse_lines(tables.submission_lines(spark, tables_dir)))
 
 
+def ingest_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parsed deliveries, written as a table beside the quarantined lines.
+
+    Every run writes to a new folder, so one that stopped half-way is simply run again."""
+    folder = scratch_path(spark, "ingest")
+    return write_ingest(spark, tables_dir, f"{folder}/rows", f"{folder}/quarantine")[0]
+
+
 def quarantine_submission_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The malformed data lines, each with the reason it could not be parsed."""
     return malformed_lines(parse_lines(tables.submission_lines(spark, tables_dir)))
@@ -44,7 +52,7 @@ def write_ingest(spark: SparkSession, tables_dir: str, rows_path: str, quarantin
 
 def checked_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed rows with country resolution, normalised sex and age, and the first broken rule."""
-    rows = ingest_submissions(spark, tables_dir)
+    rows = parsed_submissions(spark, tables_dir)
     resolved = resolve_column(
         rows, tables.countries(spark, tables_dir), tables.country_aliases(spark, tables_dir)
     )
@@ -102,7 +110,7 @@ def merge_submissions(panel: DataFrame, submissions: DataFrame) -> DataFrame:
     return kept.select(*columns).unionByName(winners.select(*columns))
 
 
-def upsert_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merged_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current panel with valid submissions merged in, newest delivery winning.
 
     The valid submissions (a small fraction of the panel) are written once, so sizing the
@@ -111,8 +119,16 @@ def upsert_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_submissions(current_panel(spark, tables_dir), subs)
 
 
+def upsert_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged panel, written as a table beside the rejected submissions.
+
+    Every run writes to a new folder, so one that stopped half-way is simply run again."""
+    folder = scratch_path(spark, "upsert")
+    return write_upsert(spark, tables_dir, f"{folder}/merged", f"{folder}/rejected")[0]
+
+
 def write_upsert(spark: SparkSession, tables_dir: str, merged_path: str, rejected_path: str):
     """Write the merged panel and the rejected submissions (with reasons)."""
-    merged = materialize(upsert_submissions(spark, tables_dir), "", merged_path)
+    merged = materialize(merged_panel(spark, tables_dir), "", merged_path)
     rejected = materialize(validate_submissions(spark, tables_dir), "", rejected_path)
     return merged, rejected

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,16 +39,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/panelstats-{uuid.uuid4().hex}/{name}"
 
 
-def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+def materialize(
+    df: DataFrame, name: str, path: str | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write ``df`` as Parquet (to ``path`` or a fresh scratch path) and read it back.
 
     This cuts the lineage, so a lost executor re-reads the written files instead of
-    recomputing the whole plan, and later jobs reuse the result.
+    recomputing the whole plan, and later jobs reuse the result. ``partition_by`` names columns,
+    the last ones of ``df``, whose values get folders of their own.
     """
     spark = df.sparkSession
     target = path or scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
+    # Types of folder names would be guessed without the schema.
+    reader = spark.read.schema(df.schema) if partition_by else spark.read
+    return reader.parquet(target)
 
 
 def join_small(
