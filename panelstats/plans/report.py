@@ -54,7 +54,8 @@ def write_exploration_report(
     for name in ANALYSES:
         df = getattr(exploration, name)(spark, tables_dir)
         path = f"{out_dir.rstrip('/')}/{name}"
-        writer = df.coalesce(1).write.mode("errorifexists")
+        # Adaptive execution sizes the files; a last step in one task would not scale.
+        writer = df.write.mode("errorifexists")
         if fmt == "csv":
             writer.option("header", True).csv(path)
             rows = spark.read.option("header", True).csv(path).count()
