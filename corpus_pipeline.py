@@ -9,6 +9,7 @@ lost executor costs at most the stage at hand.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelstats.llm.decontamination import remove_contaminated
 from panelstats.llm.jaccard_join import keep_one_of_each_class
@@ -27,7 +28,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages that another one holds; near copies stay whole."""
-    return remove_repeated_passages(docs, max_share=0.8)
+    cleaned = remove_repeated_passages(docs, max_share=0.8)
+    n_chars = F.coalesce(F.char_length("text").cast("long"), "n_chars")
+    return cleaned.withColumn("n_chars", n_chars)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

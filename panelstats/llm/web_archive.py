@@ -130,7 +130,7 @@ def _write(folder: str, date: str):
                         f"Content-Length: {len(info)}\r\n\r\n"
                     ).encode()
                     offset = stream.write(gzip.compress(head + info + b"\r\n\r\n", mtime=0))
-                refers_to = None if first_id == page_id else first_id
+                refers_to = None if page_id in (None, first_id) else first_id
                 data = encode_record(
                     page_id, url, html.encode("utf-8", "replace"), digest, date, refers_to,
                     first_url,
@@ -158,7 +158,8 @@ def write_archives(
 
     Of pages with equal payloads of at least 100 bytes, the one with the smallest id is stored
     as a response and the others as revisits of it. A null payload counts as empty, and a page
-    without a URL gets one made of its id. ``date`` is the capture date put on the records.
+    without a URL gets one made of its id. A page without an id is stored whole and no page refers
+    to it. ``date`` is the capture date put on the records.
     """
     spark = pages.sparkSession
     ship_package(spark)
@@ -169,7 +170,7 @@ def write_archives(
     ).withColumn("digest", F.sha2("html", 256))
     # Only payloads that occur more than once need a partner; counting combines before shuffling.
     shared = (
-        rows.where(F.octet_length("html") >= MIN_SHARED_BYTES)
+        rows.where((F.octet_length("html") >= MIN_SHARED_BYTES) & F.col("page_id").isNotNull())
         .groupBy("digest")
         .agg(F.min(F.struct("page_id", "url")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")

@@ -316,6 +316,9 @@ def test_archives_give_back_every_page(spark):
         assert row["payload_bytes"] == len(payload)
         assert row["refers_to"] == (2 if page_id in (4, 9) else None)
         assert row["payload"] == (None if page_id in (4, 9) else payload)
+    unnamed = spark.createDataFrame([(None, None, body), *pages[:2]], table.schema)
+    kept = web_archive.read_records(web_archive.write_archives(unnamed)).collect()
+    assert {r["page_id"]: r["refers_to"] for r in kept} == {None: None, 2: None, 4: 2}
     one = web_archive.read_records(index.where("page_id = 7")).collect()
     assert [r["payload"] for r in one] == [b"short"]
     assert web_archive.read_records(web_archive.write_archives(table.where("false"))).count() == 0
