@@ -4,8 +4,9 @@ Each stored line is parsed on its own, so the parse is a narrow transformation:
 Python, and it runs the same in batch and in Structured Streaming.
 
 Grammar: fields separated by commas; a field is either quoted, ``"..."`` where a doubled quote
-stands for one quote, or unquoted without commas or quotes. A line that does not follow the
-grammar has a quote left open (``unclosed_quote``). The regular expressions use possessive
+stands for one quote, or unquoted without commas. A quote inside an unquoted field is text. A
+line that does not follow the grammar has a quoted field that its quote doesn't end
+(``unclosed_quote``). The regular expressions use possessive
 quantifiers, so long lines cannot make the matcher backtrack or overflow its stack.
 
 Line 1 of every file is its header and is skipped, as are empty lines. Malformed data lines get
@@ -39,7 +40,7 @@ SUBMISSION_FIELDS = T.StructType(
 )
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_PLAIN = r'[^,"]*+'
+_PLAIN = r'(?:[^,"][^,]*+)?+'
 _FIELD = rf"(?:{_QUOTED}|{_PLAIN})"
 WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+$"
 FIELD_TOKEN = rf"(?:^|,)({_FIELD})"
@@ -65,7 +66,7 @@ def field_at(text: Column, i: int) -> Column:
 
 def field_count(text: Column) -> Column:
     """Number of fields of a well-formed line: one more than the commas outside quotes."""
-    outside = F.regexp_replace(text, _QUOTED, "")
+    outside = F.regexp_replace(text, f"(^|,){_QUOTED}", "$1")
     return F.length(F.regexp_replace(outside, "[^,]", "")) + 1
 
 
