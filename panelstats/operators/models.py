@@ -336,9 +336,14 @@ def fit_forest(
     max_depth: int = 10,
     seed: int = 1,
     prediction_col: str = "prediction",
+    trees_per_fit: int = 125,
 ) -> tuple[FittedModel, DataFrame]:
     """Regression forest on numeric predictors and target-ordered categories.
 
+    While trees grow, every training row carries a few bytes for each of them. So the forest is
+    grown ``trees_per_fit`` trees at a time, with a seed of its own for each part, and the
+    prediction is the mean over all trees.
+
     Returns the model and the order table it used."""
     orders_df = target_order(train, categorical, label)
     orders = orders_df.collect()
@@ -347,24 +352,36 @@ def fit_forest(
     num_sql = ", ".join(f"coalesce(CAST({c} AS DOUBLE), 0D) AS `_n_{c}`" for c in numeric)
     present = " AND ".join(f"{c} IS NOT NULL" for c in numeric) or "TRUE"
     most_levels = max([sum(1 for r in orders if r["predictor"] == c) for c in categorical] or [0])
-    rf = RandomForestRegressor(
-        featuresCol="_features",
-        labelCol=label,
-        predictionCol="_raw_pred",
-        numTrees=num_trees,
-        featureSubsetStrategy=str(features_per_split),
-        maxDepth=max_depth,
-        maxBins=max(32, most_levels),
-        seed=seed,
-        maxMemoryInMB=1024,
-        cacheNodeIds=True,
-    )
-    helpers = ["_seen", *[f"_o_{c}" for c in categorical], *[f"_n_{c}" for c in numeric]]
+    fits = -(-num_trees // trees_per_fit)
+    sizes = [num_trees // fits + (i < num_trees % fits) for i in range(fits)]
+    forests = [
+        RandomForestRegressor(
+            featuresCol="_features",
+            labelCol=label,
+            predictionCol=f"_forest_{i}",
+            numTrees=size,
+            featureSubsetStrategy=str(features_per_split),
+            maxDepth=max_depth,
+            maxBins=max(32, most_levels),
+            seed=seed + i,
+            maxMemoryInMB=1024,
+            cacheNodeIds=True,
+        )
+        for i, size in enumerate(sizes)
+    ]
+    total = " + ".join(f"{size} * `_forest_{i}`" for i, size in enumerate(sizes))
+    helpers = [
+        "_seen",
+        *[f"_o_{c}" for c in categorical],
+        *[f"_n_{c}" for c in numeric],
+        *[f"_forest_{i}" for i in range(fits)],
+    ]
     stages = [
         SQLTransformer(statement=order_encoder_sql(orders, global_mean, categorical)),
         SQLTransformer(statement=f"SELECT *, {num_sql}, {present} AS `_seen` FROM __THIS__"),
         VectorAssembler(inputCols=cols, outputCol="_features"),
-        rf,
+        *forests,
+        SQLTransformer(statement=f"SELECT *, ({total}) / {num_trees} AS `_raw_pred` FROM __THIS__"),
         _finish_stage(prediction_col, helpers),
     ]
     model = Pipeline(stages=stages).fit(train.dropna(subset=[label, *numeric]))

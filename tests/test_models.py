@@ -160,6 +160,18 @@ def test_forest_stays_in_range_and_beats_the_mean(spark):
     assert orders.count() == 5 + 3
 
 
+def test_forest_grown_in_parts_averages_all_trees(spark):
+    df, *_ = _ols_data(spark, n=200)
+
+    def predict(**settings):
+        model, _ = fit_forest(df, "y", ["x"], ["g"], ["x", "g"], max_depth=4, **settings)
+        return {r["id"]: r["prediction"] for r in model.transform(df).collect()}
+
+    whole = predict(num_trees=5, trees_per_fit=3, seed=4)
+    first, second = predict(num_trees=3, seed=4), predict(num_trees=2, seed=5)
+    assert all(whole[i] == pytest.approx((3 * first[i] + 2 * second[i]) / 5) for i in whole)
+
+
 def test_panel_split_is_exact_and_models_run(spark, sf001):
     split = modelling.stratified_holdout_split(spark, sf001)
     per = split.groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), F.count_if("is_test").alias("t")).collect()
