@@ -96,11 +96,16 @@ def merge_submissions(panel: DataFrame, submissions: DataFrame) -> DataFrame:
 
     Only the submitted cells are ranked (latest received_at, then larger line_id); the panel
     keeps its other cells through an anti join on the submitted cell keys, so the large panel
-    is never re-sorted.
+    is never re-sorted. A panel that already holds merged submissions (it has an ``origin``)
+    may be merged again: its submitted cells are ranked with the new ones, so an old delivery
+    that comes late or twice never replaces a newer one.
     """
-    winners = latest_per_key(submissions, _CELL, ["released_at", "line_id"]).withColumn(
-        "origin", F.lit("submission")
-    )
+    if "origin" in panel.columns:
+        earlier = panel.where("origin = 'submission'").select(*submissions.columns)
+        submissions = submissions.unionByName(earlier)
+        panel = panel.where("origin = 'panel'")
+    latest = latest_per_key(submissions, _CELL, ["released_at", "line_id"])
+    winners = materialize(latest, "submitted_cells").withColumn("origin", F.lit("submission"))
     touched = winners.select(*_CELL).distinct()
     kept = join_small(panel, touched, _CELL, "left_anti")
     kept = kept.withColumn("line_id", F.lit(None).cast("bigint")).withColumn(

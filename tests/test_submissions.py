@@ -32,12 +32,15 @@ def test_dirty_lines(spark):
         "A,B,19x9,male,5-14 years,1,2,3,x,,g,10,W",
         'A,B,1999,male,5-14 years,1,2,3.25,x,0.5,"say ""hi""",-10,g',
         "A,B,99999999999,male,5-14 years,1,2,3,x,,g,10,W",
+        'A 5" B,"B, ""C""",1999,male,5-14 years,1,2,3,"x","","g,h",10,W "y"',
     ]
     parsed = parse_lines(_lines(spark, texts))
     rows = {r["line_id"]: r for r in parsed_rows(parsed).collect()}
     bad = {r["line_id"]: r["reason"] for r in malformed_lines(parsed).collect()}
     assert bad == {5: "unclosed_quote", 6: "field_count", 7: "bad_number", 9: "bad_number"}
-    assert set(rows) == {2, 4, 8}
+    assert set(rows) == {2, 4, 8, 10}
+    assert (rows[10]["country"], rows[10]["area"]) == ('A 5" B', 'B, "C"')
+    assert (rows[10]["gdp_for_year"], rows[10]["generation"]) == ("g,h", 'W "y"')
     assert rows[2]["country"] == "Val d'Ombre, South"
     assert rows[2]["cases"] is None and rows[2]["population"] is None and rows[2]["rate"] == 1.5
     assert rows[2]["gdp_for_year"] == "1,234" and rows[2]["generation"] == "Wave"
@@ -49,7 +52,7 @@ DEC = re.compile(r"-?[0-9]+(?:\.[0-9]+)?")
 
 
 def _split(text):
-    """Character-by-character reference split; None when a quote is left open or misplaced."""
+    """Character-by-character reference split; None when a quoted field isn't closed."""
     fields, i, n = [], 0, len(text)
     while True:
         if i < n and text[i] == '"':
@@ -73,8 +76,6 @@ def _split(text):
         else:
             j = i
             while j < n and text[j] != ",":
-                if text[j] == '"':
-                    return None
                 j += 1
             fields.append(text[i:j])
             i = j
@@ -117,8 +118,10 @@ def test_upsert_has_one_row_per_cell_and_replay_is_stable(spark, sf001):
     merged = submissions.upsert_submissions(spark, sf001)
     key = ["country_code", "area", "year", "sex", "age"]
     assert merged.count() == merged.select(*key).distinct().count()
-    # Replaying the same deliveries onto the merged panel changes nothing.
-    again = submissions.merge_submissions(
-        merged.drop("line_id", "origin"), submissions.valid_submissions(spark, sf001)
-    )
-    assert again.drop("origin", "line_id").exceptAll(merged.drop("origin", "line_id")).count() == 0
+    # Replaying all deliveries, or only the older half, onto the merged panel changes nothing.
+    valid = submissions.valid_submissions(spark, sf001)
+    middle = valid.agg(F.percentile_approx("released_at", 0.5)).first()[0]
+    for replayed in (valid, valid.where(F.col("released_at") < middle)):
+        again = submissions.merge_submissions(merged, replayed)
+        assert again.exceptAll(merged).count() == 0
+        assert merged.exceptAll(again).count() == 0
