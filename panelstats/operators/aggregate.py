@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.rates import pooled_rate
-from ..session import join_small
+from ..session import join_small, materialize
 
 
 def pooled_rates(
@@ -60,5 +60,7 @@ def two_level(
 
 
 def annotate(df: DataFrame, measures: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Put per-group measures on every row: aggregate first, then a size-checked join back."""
-    return join_small(df, measures, list(by), "left")
+    """Put per-group measures on every row: aggregate first, then a size-checked join back.
+
+    The measures are written once, so that checking their size doesn't compute them again."""
+    return join_small(df, materialize(measures, "measures"), list(by), "left")

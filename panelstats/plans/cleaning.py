@@ -67,19 +67,18 @@ def classify_cells(raw: DataFrame, countries: DataFrame, aliases: DataFrame) ->
     """Every raw row with country_code, country_name, continent, sex_norm, age_norm, reason,
     version_rank and winner_id (the last two NULL for rows that break a rule)."""
     checked = with_rule_check(resolve_column(raw.select(*_RAW_COLUMNS), countries, aliases))
-    valid = checked.where(F.col("reason").isNull())
-    invalid = checked.where(F.col("reason").isNotNull())
+    # One pass for all rows: those that break a rule are no versions of a cell, and their own ids
+    # keep them out of the cells and spread over the cluster.
+    broken = F.col("reason").isNotNull()
     ranked = rank_versions(
-        valid,
-        key=["country_code", "area", "year", "sex_norm", "age_norm"],
+        checked.withColumn("_broken_id", F.when(broken, F.col("record_id"))),
+        key=["country_code", "area", "year", "sex_norm", "age_norm", "_broken_id"],
         order_desc=["released_at", "record_id"],
         id_col="record_id",
     )
-    return ranked.unionByName(
-        invalid.withColumn("version_rank", F.lit(None).cast("int")).withColumn(
-            "winner_id", F.lit(None).cast("bigint")
-        )
-    )
+    return ranked.withColumns(
+        {name: F.when(~broken, F.col(name)) for name in ("version_rank", "winner_id")}
+    ).drop("_broken_id")
 
 
 def current_from_classified(classified: DataFrame) -> DataFrame:

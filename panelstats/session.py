@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 # Largest number of rows a lookup table may have to be broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
+# Largest size in bytes, whatever the number of rows.
+BROADCAST_MAX_BYTES = 256 << 20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -65,9 +67,15 @@ def join_small(
 ) -> DataFrame:
     """Join ``big`` with a lookup table, broadcasting the lookup only when it is proven small.
 
-    The row count of ``small`` is measured first (callers pass a materialised or cheap table);
-    above ``max_rows`` the join is left to the planner (shuffle join, with AQE skew handling).
+    The rows of ``small`` are counted first and, where they are few enough, measured in bytes
+    (callers pass a materialised or cheap table). Above ``max_rows`` or ``BROADCAST_MAX_BYTES``
+    the join is left to the planner (shuffle join, with AQE skew handling).
     """
-    if small.count() <= max_rows:
+    if small.count() <= max_rows and written_bytes(small) <= BROADCAST_MAX_BYTES:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+def written_bytes(df: DataFrame) -> int:
+    """The size of all rows written as JSON, which is near what they take in memory."""
+    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))).cast("long"))).first()[0] or 0
