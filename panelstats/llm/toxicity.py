@@ -25,7 +25,8 @@ BUCKET_BITS = 18
 DIMENSIONS = 12
 NGRAMS = (3, 4, 5, 6)
 RUN_WORDS = 4
-BLOCK_CHARS = 2_000_000
+# Characters scored at a time; a worker needs about 50 bytes for each.
+BLOCK_CHARS = 400_000
 # Runs in one training step below which an n-gram counts as seldom seen.
 SELDOM = 30.0
 
@@ -244,16 +245,14 @@ def training_texts(
 
 
 def _scored(model: ToxicityModel, batch: pa.RecordBatch, column: str) -> np.ndarray:
-    texts = [x or "" for x in batch.column(column).to_pylist()]
-    scores, start = [np.zeros(0)], 0
-    while start < len(texts):
-        stop, size = start, 0
-        while stop < len(texts) and (stop == start or size < BLOCK_CHARS):
-            size += len(texts[stop])
-            stop += 1
-        scores.append(model.scores(texts[start:stop]))
-        start = stop
-    return np.concatenate(scores)
+    scores, texts, size = [np.zeros(0)], [], 0
+    for value in batch.column(column):
+        texts.append(value.as_py() or "")
+        size += len(texts[-1])
+        if size >= BLOCK_CHARS:
+            scores.append(model.scores(texts))
+            texts, size = [], 0
+    return np.concatenate([*scores, model.scores(texts)]) if texts else np.concatenate(scores)
 
 
 def score_documents(
