@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Words remembered per Python worker; the memory is cleared and refilled beyond it.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 500_000
 # Characters encoded at a time, which bounds the worker's memory.
 BLOCK_CHARS = 1_500_000
 # Characters that Python counts as white space and the tokenizers do not.
