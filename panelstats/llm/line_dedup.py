@@ -1,13 +1,12 @@
-"""Removing passages of several lines that other documents hold too.
+"""Removing passages that other documents hold too.
 
-Sentences count as lines, so a passage is found whether or not its line breaks survived. A line
-whose hash is even ends a chunk, which depends on that line alone: text inserted before a passage
-doesn't shift the chunks in it. A hash rolls over the lines of each chunk. To find passages that
-begin or end inside a chunk, the chunk's beginnings and ends are pieces of their own, and so are
-the lines around each boundary.
+Sentences count as lines, so a passage is found whether or not its line breaks survived. A hash
+rolls over the lines of a text: the pieces of a text are the shortest runs of lines that are long
+enough, one from every line on and one up to every line. Which runs these are depends on their own
+lines alone, so two texts that share a passage of whole lines share pieces that cover all of it.
 
 A piece that occurs in more than one text stays in one of them, its owner, and goes from the
-others, after its bytes were compared with the owner's. Copies of a whole text own the same
+others, after its lines were compared with the owner's. Copies of a whole text own the same
 pieces, so they stay as they are.
 """
 
@@ -25,8 +24,6 @@ from panelstats.llm.runtime import ship_package
 from panelstats.session import join_small, materialize
 
 _LINE_END = re.compile(r"\n+|(?<=[.!?])\s+")
-# A chunk ends after this many lines at the latest.
-MAX_CHUNK_LINES = 16
 # The places of a common piece are compared in shares of about this many.
 SHARE_PLACES = 2_000
 _MASK = (1 << 64) - 1
@@ -46,35 +43,25 @@ def split_lines(text: str) -> list[tuple[int, int]]:
 
 
 def pieces(text: str, min_chars: int) -> Iterator[tuple[int, int, int]]:
-    """(hash, start, end) of the multi-line pieces of a text that are long enough."""
+    """(hash, start, end) of the shortest runs of lines with at least ``min_chars`` characters.
+
+    The white space between two lines counts as one character, whatever it is.
+    """
     lines = split_lines(text)
     hashes = [xxhash.xxh64_intdigest(text[a:b].encode("utf-8", "replace")) for a, b in lines]
-
-    def rolled(first: int, last: int) -> Iterator[tuple[int, int, int]]:
-        """Pieces from ``first`` to every later line up to ``last``."""
-        value, start = hashes[first], lines[first][0]
-        for i in range(first + 1, last + 1):
-            value = (value * _FACTOR + hashes[i]) & _MASK
-            if lines[i][1] - start >= min_chars:
-                yield value - (1 << 63), start, lines[i][1]
-
-    first = 0
-    for last, value in enumerate(hashes):
-        if value & 1 and last + 1 < len(hashes) and last - first < MAX_CHUNK_LINES - 1:
-            continue
-        yield from rolled(first, last)
-        for inner in range(first + 1, last):
-            *_, end = (None, *rolled(inner, last))
-            if end and end[2] == lines[last][1]:
-                yield end
-        if last + 1 < len(hashes):
-            start = last
-            while start and lines[last + 1][1] - lines[start][0] < min_chars:
-                start -= 1
-            *_, around = (None, *rolled(start, last + 1))
-            if around:
-                yield around
-        first = last + 1
+    # The window holds the lines from ``first`` on, which are too short together.
+    first, value, length = 0, 0, -1
+    for last, (start, end) in enumerate(lines):
+        value = (value * _FACTOR + hashes[last]) & _MASK
+        length += end - start + 1
+        if length < min_chars and first:
+            before = hashes[first - 1] * pow(_FACTOR, last - first + 1, _MASK + 1)
+            yield ((value + before) & _MASK) - (1 << 63), lines[first - 1][0], end
+        while first <= last and length >= min_chars:
+            yield value - (1 << 63), lines[first][0], end
+            value = (value - hashes[first] * pow(_FACTOR, last - first, _MASK + 1)) & _MASK
+            length -= lines[first][1] - lines[first][0] + 1
+            first += 1
 
 
 def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 50_000):
@@ -88,12 +75,17 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 50_000):
         yield pa.record_batch([pa.array(x, f.type) for x, f in zip(zip(*held), schema)], schema)
 
 
+def same_lines(a: str, b: str) -> bool:
+    """Whether two passages differ at most in the white space between their lines."""
+    return a == b or [a[i:j] for i, j in split_lines(a)] == [b[i:j] for i, j in split_lines(b)]
+
+
 def cut(text: str, found: list[dict], max_share: float) -> str:
-    """The text without the ranges whose bytes equal the owner's."""
+    """The text without the ranges whose lines equal the owner's."""
     ranges: list[list[int]] = []
     for piece in sorted(found, key=lambda x: (x["start"], x["end"])):
         start, end = piece["start"], piece["end"]
-        if text[start:end] != piece["owned"]:
+        if not same_lines(text[start:end], piece["owned"]):
             continue
         if ranges and start <= ranges[-1][1]:
             ranges[-1][1] = max(end, ranges[-1][1])
@@ -114,9 +106,9 @@ def remove_repeated_passages(
     max_share: float = 1.0,
     text_column: str = "text",
 ) -> DataFrame:
-    """The documents with passages of two or more lines removed that another text owns.
+    """The documents with passages of one or more lines removed that another text owns.
 
-    All rows and columns stay; only ``text_column`` changes. Pieces below ``min_chars``
+    All rows and columns stay; only ``text_column`` changes. Passages below ``min_chars``
     characters are left alone, since short lines repeat by chance. A text of which more than
     ``max_share`` would go is a near copy of others rather than the carrier of a passage, and is
     left whole for near-duplicate removal. Null and empty texts stay as they are.

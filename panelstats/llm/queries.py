@@ -171,7 +171,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the multi-line passages that another document holds too."""
+    """All documents without the passages of whole lines that another document holds too."""
     documents = _table(spark, folder, "documents").select("doc_id", "text", "n_chars")
     cleaned = remove_repeated_passages(documents)
     return cleaned.select(

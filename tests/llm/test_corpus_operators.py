@@ -202,6 +202,34 @@ def test_repeated_passage_stays_in_one_text_only(spark, empty):
     assert line_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_pieces_cover_every_shared_passage_of_whole_lines():
+    rng = random.Random(17)
+    for _ in range(300):
+        shared = [prose(rng, rng.randint(1, 8)) + "." for _ in range(rng.randint(1, 9))]
+        if len(" ".join(shared)) < 60:
+            continue
+        found, places = [], []
+        for gap in (" ", "\n"):
+            before, after = (f"{prose(rng, rng.randint(1, 20))}." for _ in range(2))
+            text = f"{before} {gap.join(shared)} {after}"
+            places.append((len(before) + 1, len(text) - len(after) - 1))
+            found.append({x: (a, b) for x, a, b in line_dedup.pieces(text, 60)})
+        for own, other, (start, end) in ((*found, places[0]), (*found[::-1], places[1])):
+            covered = start
+            for a, b in sorted(own[x] for x in own.keys() & other.keys()):
+                assert start <= a <= covered + 1 and b <= end
+                covered = max(covered, b)
+            assert covered == end
+
+
+def test_a_single_long_sentence_is_removed(spark):
+    rng = random.Random(19)
+    sentence = prose(rng, 40).replace(".", "") + "."
+    rows = [(i, f"{prose(rng, 5)}. {sentence} {prose(rng, 5)}.", "x", None) for i in range(2)]
+    found = line_dedup.remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sum(sentence in r["text"] for r in found) == 1
+
+
 def test_a_common_passage_is_removed_alike_in_shares(spark, monkeypatch):
     rng = random.Random(11)
     passage = ". ".join(prose(rng, 12) for _ in range(8)) + "."
