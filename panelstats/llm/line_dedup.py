@@ -5,9 +5,9 @@ rolls over the lines of a text: the pieces of a text are the shortest runs of li
 enough, one from every line on and one up to every line. Which runs these are depends on their own
 lines alone, so two texts that share a passage of whole lines share pieces that cover all of it.
 
-A piece that occurs in more than one text stays in one of them, its owner, and goes from the
-others, after its lines were compared with the owner's. Copies of a whole text own the same
-pieces, so they stay as they are.
+A piece that more than one holder has stays with one of them, its owner, and goes from the others,
+after its lines were compared with the owner's. A holder is a text with all its copies, or whatever
+a column of the documents names: with their ids, the copies of a text lose its passages too.
 """
 
 from __future__ import annotations
@@ -105,20 +105,29 @@ def remove_repeated_passages(
     min_chars: int = 60,
     max_share: float = 1.0,
     text_column: str = "text",
+    holder_column: str | None = None,
 ) -> DataFrame:
-    """The documents with passages of one or more lines removed that another text owns.
+    """The documents with passages of one or more lines removed that another holder owns.
 
     All rows and columns stay; only ``text_column`` changes. Passages below ``min_chars``
     characters are left alone, since short lines repeat by chance. A text of which more than
     ``max_share`` would go is a near copy of others rather than the carrier of a passage, and is
     left whole for near-duplicate removal. Null and empty texts stay as they are.
+
+    ``holder_column`` names a column of whole numbers. Documents that agree in it keep what they
+    share, and of several holders of a passage the smallest owns it. Without it, or where it is
+    null, equal texts are one holder.
     """
     spark = documents.sparkSession
     ship_package(spark)
     text = F.col(text_column).cast("string")
-    texts = documents.select(F.xxhash64(text).alias("text_id"), text.alias("text"))
+    text_id = holder = F.xxhash64(text)
+    if holder_column:
+        holder = F.coalesce(F.col(holder_column).cast("long"), text_id)
+    texts = documents.select(holder.alias("holder"), text_id.alias("text_id"), text.alias("text"))
     found_schema = pa.schema(
-        [("text_id", pa.int64()), ("piece", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]
+        [("holder", pa.int64()), ("text_id", pa.int64()), ("piece", pa.int64()),
+         ("start", pa.int32()), ("end", pa.int32())]
     )
     owned_schema = pa.schema(
         [("piece", pa.int64()), ("shares", pa.int32()), ("owned", pa.string())]
@@ -127,9 +136,9 @@ def remove_repeated_passages(
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _batches(
             (
-                (text_id, *piece)
+                (holder, text_id, *piece)
                 for batch in batches
-                for text_id, value in zip(*(x.to_pylist() for x in batch.columns))
+                for holder, text_id, value in zip(*(x.to_pylist() for x in batch.columns))
                 for piece in pieces(value, min_chars)
             ),
             found_schema,
@@ -149,15 +158,15 @@ def remove_repeated_passages(
 
     found = materialize(
         texts.where("text is not null").mapInArrow(
-            find, "text_id long, piece long, start int, end int"
+            find, "holder long, text_id long, piece long, start int, end int"
         ),
         "pieces",
     )
     repeated = materialize(
         found.groupBy("piece")
         .agg(
-            F.min("text_id").alias("owner"),
-            F.max("text_id").alias("other"),
+            F.min("holder").alias("owner"),
+            F.max("holder").alias("other"),
             F.ceil(F.count("piece") / SHARE_PLACES).cast("int").alias("shares"),
         )
         .where("owner != other")
@@ -166,13 +175,13 @@ def remove_repeated_passages(
     )
     places = materialize(join_small(found, repeated, "piece", "inner", 500_000), "places")
     owners = (
-        places.where("text_id = owner")
+        places.where("holder = owner")
         .dropDuplicates(["piece"])
-        .groupBy("text_id")
+        .groupBy("holder", "text_id")
         .agg(F.collect_list(F.struct("piece", "start", "end", "shares")).alias("pieces"))
     )
     owned = (
-        join_small(texts, materialize(owners, "owners"), "text_id", "inner", 50_000)
+        join_small(texts, materialize(owners, "owners"), ["holder", "text_id"], "inner", 50_000)
         .select("text", "pieces")
         .mapInArrow(extract, "piece long, shares int, owned string")
         .dropDuplicates(["piece"])
@@ -180,11 +189,11 @@ def remove_repeated_passages(
     )
     # The lists are as long as their texts, which one task holds anyway.
     removals = (
-        places.where("text_id != owner")
-        .dropDuplicates(["text_id", "start", "end"])
-        .withColumn("share", F.pmod("text_id", "shares").cast("int"))
+        places.where("holder != owner")
+        .dropDuplicates(["holder", "text_id", "start", "end"])
+        .withColumn("share", F.pmod(F.xxhash64("holder", "text_id"), "shares").cast("int"))
         .join(owned, ["piece", "share"])
-        .groupBy(F.col("text_id").alias("_text_id"))
+        .groupBy(F.col("holder").alias("_holder"), F.col("text_id").alias("_text_id"))
         .agg(F.collect_list(F.struct("start", "end", "owned")).alias("_removals"))
     )
 
@@ -201,8 +210,9 @@ def remove_repeated_passages(
             yield batch.set_column(place, batch.schema.field(place), pa.array(cleaned, pa.string()))
 
     return (
-        documents.withColumn("_text_id", F.xxhash64(text))
-        .join(removals, "_text_id", "left")
+        documents.withColumn("_text_id", text_id)
+        .withColumn("_holder", holder)
+        .join(removals, ["_holder", "_text_id"], "left")
         .select(*documents.columns, "_removals")
         .mapInArrow(remove, documents.schema)
     )

@@ -171,9 +171,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the passages of whole lines that another document holds too."""
+    """All documents without the passages of whole lines that one with a smaller id holds too."""
     documents = _table(spark, folder, "documents").select("doc_id", "text", "n_chars")
-    cleaned = remove_repeated_passages(documents)
+    cleaned = remove_repeated_passages(documents, holder_column="doc_id")
     return cleaned.select(
         "doc_id", "text",
         (F.col("n_chars") - F.char_length(F.coalesce("text", F.lit("")))).alias("removed_chars"),

@@ -21,6 +21,7 @@ from panelstats.llm import (
     language_model,
     line_dedup,
     packing,
+    queries,
     secret_scan,
     token_files,
     toxicity,
@@ -230,6 +231,19 @@ def test_a_single_long_sentence_is_removed(spark):
     assert sum(sentence in r["text"] for r in found) == 1
 
 
+def test_copies_lose_their_passages_to_the_smallest_id(spark, tmp_path):
+    rng = random.Random(23)
+    passage = ". ".join(prose(rng, 12) for _ in range(5)) + "."
+    copied, own = f"{prose(rng, 30)}. {passage}", f"{prose(rng, 30)}."
+    texts = {7: copied, 3: copied, 5: copied, 4: f"{own} {passage}", 6: None, 8: "short", 9: "short"}
+    rows = [(i, text, len(text or "")) for i, text in texts.items()]
+    table = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.documents_without_repeated_passages(spark, str(tmp_path)).collect()
+    after = {r["doc_id"]: (r["text"] or "").strip() for r in found}
+    assert after == {3: copied, 4: own, 5: "", 6: "", 7: "", 8: "short", 9: "short"}
+
+
 def test_a_common_passage_is_removed_alike_in_shares(spark, monkeypatch):
     rng = random.Random(11)
     passage = ". ".join(prose(rng, 12) for _ in range(8)) + "."
