@@ -59,6 +59,9 @@ user username utils valid value variable vendor version view volume web website
 write www xml yaml 0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ
 """
 
+# From about 64 characters on, Zstandard also saves on the alphabet, however random the string is.
+PART_CHARS = 48
+
 SPAN = pa.struct(
     [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("novelty", pa.float64())]
 )
@@ -78,6 +81,18 @@ def novelty(candidate: str, before: str, after: str) -> float:
     return (len(compressor.compress(candidate.encode() + b"\n")) - alone) / len(candidate)
 
 
+def mean_novelty(text: str, start: int, end: int, around: int) -> float:
+    """The novelty of ``text[start:end]``, compressed in parts that each know the ones before."""
+    parts = -(-(end - start) // PART_CHARS)
+    cuts = [start + (end - start) * i // parts for i in range(parts + 1)]
+    after = text[end : end + around]
+    costs = (
+        novelty(text[a:b], text[max(0, a - around) : a], after) * (b - a)
+        for a, b in zip(cuts, cuts[1:])
+    )
+    return sum(costs) / (end - start)
+
+
 def scan(text: str, threshold: float = 0.85, context: int = 48, around: int = 600) -> list[tuple]:
     """(kind, start, end, novelty) of each secret, by start and then kind; code points."""
     found = []
@@ -92,7 +107,7 @@ def scan(text: str, threshold: float = 0.85, context: int = 48, around: int = 60
             continue
         if not _SENSITIVE.search(text, max(0, start - context), start):
             continue
-        cost = novelty(match[0], text[max(0, start - around) : start], text[end : end + around])
+        cost = mean_novelty(text, start, end, around)
         if cost >= threshold:
             found.append(("novel", start, end, cost))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))

@@ -344,6 +344,15 @@ def test_secret_spans(spark):
     assert [r["spans"] for r in secret_scan.find_secrets(table).collect()] == [[], []]
 
 
+def test_long_random_secrets_are_novel():
+    rng = random.Random(29)  # All credentials here are made up for the test.
+    for alphabet, n in (("0123456789ABCDEF", 96), ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 200),
+                        ("ABCDEFGHIJKLMabcdefghijklm0123456789+/", 1600)):
+        key = "".join(rng.choices(alphabet, k=n))
+        assert [x[:3] for x in secret_scan.scan(f"client_key {key}")] == [("novel", 11, 11 + n)]
+    assert secret_scan.scan(f"client_key {key[:20] * 40}") == []
+
+
 def test_archives_give_back_every_page(spark):
     body = "<p>" + "é" * 80 + "</p>"
     pages = [(4, "http://a/1", body), (2, "http://a/ 2\n", body), (9, None, body), (5, "u", None),
