@@ -4,12 +4,14 @@ Three kinds come from patterns: assignments to names like ``password``, access k
 hexadecimal strings. A fourth, ``novel``, is found by compression: a long mixed string in a
 sensitive context is compressed with a dictionary of common identifiers and of the text around
 it. A name or path that code uses elsewhere costs few extra bytes; a random string costs as many
-as it is long.
+as it is long. The context is the text on both sides, and a string right after a reported one, such as
+the next line of a private key, shares the context of that one.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -35,6 +37,8 @@ _SENSITIVE = re.compile(
     re.IGNORECASE | re.ASCII,
 )
 
+_NO_WORDS = re.compile(r"\W*")
+
 # Names that are common in source code and configuration files.
 IDENTIFIERS = """
 access account action address admin algorithm api application args array async attribute auth
@@ -93,7 +97,7 @@ def mean_novelty(text: str, start: int, end: int, around: int) -> float:
     return sum(costs) / (end - start)
 
 
-def scan(text: str, threshold: float = 0.85, context: int = 48, around: int = 600) -> list[tuple]:
+def scan(text: str, threshold: float = 0.85, around: int = 600) -> list[tuple]:
     """(kind, start, end, novelty) of each secret, by start and then kind; code points."""
     found = []
     if ":" in text or "=" in text:
@@ -101,15 +105,21 @@ def scan(text: str, threshold: float = 0.85, context: int = 48, around: int = 60
     if "AKIA" in text:
         found += [("access", *m.span(), None) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span(), None) for m in _HEX.finditer(text)]
+    words = [m.span() for m in _SENSITIVE.finditer(text)]
+    reported = None
     for match in _CANDIDATE.finditer(text):
         start, end = match.span()
         if not (_DIGIT.search(match[0]) and _LETTER.search(match[0])):
             continue
-        if not _SENSITIVE.search(text, max(0, start - context), start):
+        nearest = bisect_left(words, (max(0, start - around),))
+        sensitive = nearest < len(words) and words[nearest][1] <= end + around
+        follows = reported is not None and _NO_WORDS.fullmatch(text, reported, start)
+        if not (sensitive or follows):
             continue
         cost = mean_novelty(text, start, end, around)
         if cost >= threshold:
             found.append(("novel", start, end, cost))
+            reported = end
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 

@@ -353,6 +353,22 @@ def test_long_random_secrets_are_novel():
     assert secret_scan.scan(f"client_key {key[:20] * 40}") == []
 
 
+def test_secrets_are_found_by_the_context_on_both_sides():
+    rng = random.Random(31)  # All credentials here are made up for the test.
+    alphabet = "ABCDEFGHIJKLMabcdefghijklm0123456789+/"
+    lines = ["".join(rng.choices(alphabet, k=64)) for _ in range(25)]
+    body = "\n".join(lines)
+    filler = "plain words " * 60
+
+    def novel(text: str) -> list[str]:
+        return [text[a:b] for kind, a, b, _ in secret_scan.scan(text) if kind == "novel"]
+
+    assert novel(f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END\n{filler}") == lines
+    assert novel(f"{lines[0]} is the password") == lines[:1]
+    assert novel(f"The password, {filler[:300]}, is {lines[0]}") == lines[:1]
+    assert novel(f"The password {filler} {lines[0]} {filler}") == []
+
+
 def test_archives_give_back_every_page(spark):
     body = "<p>" + "é" * 80 + "</p>"
     pages = [(4, "http://a/1", body), (2, "http://a/ 2\n", body), (9, None, body), (5, "u", None),
