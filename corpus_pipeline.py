@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstats.llm.decontamination import remove_contaminated
-from panelstats.llm.jaccard_join import keep_one_of_each_class
+from panelstats.llm.jaccard_join import keep_one_of_each_class, similar_documents
 from panelstats.llm.line_dedup import remove_repeated_passages
 from panelstats.llm.packing import pack_sequences
 from panelstats.llm.queries import tokenizer_file
 from panelstats.llm.toxicity import remove_toxic, train, training_texts
-from panelstats.session import materialize
+from panelstats.session import join_small, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,10 +27,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the passages that another one holds; near copies stay whole."""
-    cleaned = remove_repeated_passages(docs, max_share=0.8)
+    """All documents, without the passages that one unlike them holds.
+
+    Near duplicates keep what they share and lose the same passages to others, so they are still
+    alike when all but one of them are removed.
+    """
+    classes = similar_documents(docs).groupBy("doc_id").agg(F.min("class_id").alias("_class_id"))
+    classes = materialize(classes, "classes")
+    held = materialize(join_small(docs, classes, "doc_id", "left", 500_000), "classified")
+    cleaned = remove_repeated_passages(held, holder_column="_class_id")
     n_chars = F.coalesce(F.char_length("text").cast("long"), "n_chars")
-    return cleaned.withColumn("n_chars", n_chars)
+    return cleaned.select(*docs.columns).withColumn("n_chars", n_chars)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -80,7 +80,7 @@ def same_lines(a: str, b: str) -> bool:
     return a == b or [a[i:j] for i, j in split_lines(a)] == [b[i:j] for i, j in split_lines(b)]
 
 
-def cut(text: str, found: list[dict], max_share: float) -> str:
+def cut(text: str, found: list[dict]) -> str:
     """The text without the ranges whose lines equal the owner's."""
     ranges: list[list[int]] = []
     for piece in sorted(found, key=lambda x: (x["start"], x["end"])):
@@ -91,8 +91,6 @@ def cut(text: str, found: list[dict], max_share: float) -> str:
             ranges[-1][1] = max(end, ranges[-1][1])
         else:
             ranges.append([start, end])
-    if sum(b - a for a, b in ranges) > max_share * len(text):
-        return text
     kept, start = [], 0
     for a, b in ranges:
         kept.append(text[start:a])
@@ -103,16 +101,14 @@ def cut(text: str, found: list[dict], max_share: float) -> str:
 def remove_repeated_passages(
     documents: DataFrame,
     min_chars: int = 60,
-    max_share: float = 1.0,
     text_column: str = "text",
     holder_column: str | None = None,
 ) -> DataFrame:
     """The documents with passages of one or more lines removed that another holder owns.
 
     All rows and columns stay; only ``text_column`` changes. Passages below ``min_chars``
-    characters are left alone, since short lines repeat by chance. A text of which more than
-    ``max_share`` would go is a near copy of others rather than the carrier of a passage, and is
-    left whole for near-duplicate removal. Null and empty texts stay as they are.
+    characters are left alone, since short lines repeat by chance. Null and empty texts stay as
+    they are.
 
     ``holder_column`` names a column of whole numbers. Documents that agree in it keep what they
     share, and of several holders of a passage the smallest owns it. Without it, or where it is
@@ -201,7 +197,7 @@ def remove_repeated_passages(
         for batch in batches:
             place = batch.schema.get_field_index(text_column)
             cleaned = [
-                cut(value, found, max_share) if found else value
+                cut(value, found) if found else value
                 for value, found in zip(
                     batch.column(place).to_pylist(), batch.column("_removals").to_pylist()
                 )

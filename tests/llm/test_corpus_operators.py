@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from panelstats.llm import (
     decontamination,
     fingerprints,
@@ -244,6 +245,25 @@ def test_copies_lose_their_passages_to_the_smallest_id(spark, tmp_path):
     assert after == {3: copied, 4: own, 5: "", 6: "", 7: "", 8: "short", 9: "short"}
 
 
+def test_near_copies_go_and_texts_made_of_shared_passages_are_cut(spark):
+    rng = random.Random(37)
+    shared = [" ".join(prose(rng, 15).replace(".", "") + "." for _ in range(4)) for _ in range(3)]
+    own = [prose(rng, 200) + "." for _ in range(3)]
+    words = prose(rng, 900).split(" ")
+    edited = [f"new{i}" if i % 60 == 30 else word for i, word in enumerate(words)]
+    texts = [f"{a} {b}" for a, b in zip(own, shared)]
+    texts += [" ".join([*shared, "Only this is new."]), " ".join(words), " ".join(edited)]
+    docs = spark.createDataFrame(
+        [(i, text, len(text)) for i, text in enumerate(texts)], "doc_id long, text string, n_chars long"
+    )
+    cleaned = corpus_pipeline.drop_repeated_passages(spark, docs, "")
+    after = {r["doc_id"]: r["text"] for r in cleaned.collect()}
+    assert cleaned.columns == docs.columns
+    assert after == dict(enumerate(texts)) | {3: "Only this is new."}
+    kept = corpus_pipeline.drop_near_duplicates(spark, cleaned, "").collect()
+    assert {r["doc_id"] for r in kept} == {0, 1, 2, 3, 4}
+
+
 def test_a_common_passage_is_removed_alike_in_shares(spark, monkeypatch):
     rng = random.Random(11)
     passage = ". ".join(prose(rng, 12) for _ in range(8)) + "."
