@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from panelstats.llm.decontamination import find_benchmark_passages
 from panelstats.llm.fingerprints import likeness, mark_hashes, winnow, with_next_document
+from panelstats.llm.hard_negatives import mine_hard_negatives
 from panelstats.llm.jaccard_join import similar_documents
 from panelstats.llm.language_model import score_corpus
+from panelstats.llm.lexical_search import best_documents
 from panelstats.llm.line_dedup import remove_repeated_passages
 from panelstats.llm.packing import pack_sequences
+from panelstats.llm.personal_data import KINDS, find_personal_data
 from panelstats.llm.secret_scan import find_secrets
 from panelstats.llm.token_files import read_token_files, write_token_files
 from panelstats.llm.toxicity import ToxicityModel, score_documents, train, training_texts
@@ -188,3 +191,49 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
         "score",
     )
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten hard negatives per positive of every hundredth vector, in whole-number scores.
+
+    Components are rounded down to 256ths. Every seventh vector counts to the next of ten labels,
+    which stands for noise in the labels.
+    """
+
+    def whole(x):
+        part = x.cast("double")
+        finite = ~F.isnan(part) & (F.abs(part) < float("inf"))
+        return F.when(finite, F.floor(part * 256).cast("double"))
+
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, folder, "embeddings").select(
+        "vec_id", F.transform("embedding", whole).alias("embedding"), moved.alias("label")
+    )
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: pattern finds per kind and the places of all finds."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+    by_pattern = F.filter("spans", lambda x: x["score"].isNull())
+
+    def count(kind: str):
+        return F.size(F.filter(by_pattern, lambda x: x["kind"] == kind)).cast("long")
+
+    def places(spans):
+        return F.concat_ws(
+            ",", F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+        )
+
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(places(by_pattern), 256).alias("base_sha256"),
+        places(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(by_pattern)).cast("long").alias("n_by_model"),
+    )
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
