@@ -9,6 +9,8 @@ shuffle. Putting a group measure back on every row is done by aggregating and jo
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,5 +64,9 @@ def two_level(
 def annotate(df: DataFrame, measures: DataFrame, by: Sequence[str]) -> DataFrame:
     """Put per-group measures on every row: aggregate first, then a size-checked join back.
 
-    The measures are written once, so that checking their size doesn't compute them again."""
-    return join_small(df, materialize(measures, "measures"), list(by), "left")
+    Rows with a NULL key get the measures of the NULL group. The measures are written once, so
+    that checking their size doesn't compute them again."""
+    names = {key: f"_group_{key}" for key in by}
+    groups = materialize(measures, "measures").withColumnsRenamed(names)
+    same = reduce(and_, (df[key].eqNullSafe(groups[name]) for key, name in names.items()))
+    return join_small(df, groups, same, "left").drop(*names.values())

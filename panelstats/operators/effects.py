@@ -13,13 +13,11 @@ size is bounded by the key levels and not by the rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import BROADCAST_MAX_ROWS, join_small, materialize
+from ..session import BROADCAST_MAX_ROWS, join_null_safe, join_small, materialize
 
 
 def key_combinations(df: DataFrame, keys: Sequence[str], y: str) -> DataFrame:
@@ -32,21 +30,10 @@ def key_combinations(df: DataFrame, keys: Sequence[str], y: str) -> DataFrame:
     )
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join on equal keys, NULL matching NULL as it does when grouping by them."""
-    renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
-    match = reduce(
-        and_, (left[key].eqNullSafe(renamed[f"_right_{key}"]) for key in keys)
-    )
-    return left.join(renamed, match, how).drop(*(f"_right_{key}" for key in keys))
-
-
 def fit_on_combinations(
-    combos: DataFrame, keys: Sequence[str], lambdas: Sequence[float]
+    combos: DataFrame, keys: Sequence[str], lambdas: Sequence[float], within: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """Fit for every lambda at once.
+    """Fit for every lambda at once, and separately for each value of the ``within`` columns.
 
     Returns (effects, fitted): effects has lambda, step, key_name, level, n, effect (step 0 is
     the mean); fitted is the combination table with lambda and ``_pred``.
@@ -60,14 +47,18 @@ def fit_on_combinations(
     grid = spark.createDataFrame([(float(v),) for v in lambdas], "lambda double")
     combos = materialize(combos, "effects_combinations")
     small = combos.count() * len(lambdas) <= BROADCAST_MAX_ROWS
-    totals = combos.agg(F.sum("_n").alias("_total"), F.sum("_sy").alias("_sum"))
+    within = list(within)
+    totals = combos.groupBy(*within).agg(F.sum("_n").alias("_total"), F.sum("_sy").alias("_sum"))
     mu = totals.select(
-        F.col("_total").alias("n"), (F.col("_sum") / F.col("_total")).alias("mu")
+        *within, F.col("_total").alias("n"), (F.col("_sum") / F.col("_total")).alias("mu")
     )
-    state = combos.crossJoin(F.broadcast(grid)).crossJoin(F.broadcast(mu.select("mu")))
+    state = combos.crossJoin(F.broadcast(grid))
+    means = F.broadcast(mu.drop("n"))
+    state = state.join(means, within) if within else state.crossJoin(means)
     state = materialize(state.withColumn("_pred", F.col("mu")).drop("mu"), "effects_state")
     effects = mu.crossJoin(grid).select(
         "lambda",
+        *within,
         F.lit(0).alias("step"),
         F.lit("mean").alias("key_name"),
         F.lit(None).cast("string").alias("level"),
@@ -77,7 +68,7 @@ def fit_on_combinations(
     steps = [effects]
     for step, key in enumerate(keys, start=1):
         level = F.col(key).cast("string")
-        per_level = state.groupBy("lambda", key).agg(
+        per_level = state.groupBy("lambda", *within, key).agg(
             F.sum("_n").alias("_ln"),
             F.sum(F.col("_sy") - F.col("_n") * F.col("_pred")).alias("_lr"),
         )
@@ -86,13 +77,14 @@ def fit_on_combinations(
         )
         if small:
             # Rebuilt from the written state wherever it is used; cheaper than writing it.
-            lookup = F.broadcast(per_level.select("lambda", key, "_effect"))
+            lookup = F.broadcast(per_level.select("lambda", *within, key, "_effect"))
         else:
             per_level = materialize(per_level, f"effects_step{step}")
-            lookup = per_level.select("lambda", key, "_effect")
+            lookup = per_level.select("lambda", *within, key, "_effect")
         steps.append(
             per_level.select(
                 "lambda",
+                *within,
                 F.lit(step).alias("step"),
                 F.lit(key).alias("key_name"),
                 level.alias("level"),
@@ -100,7 +92,7 @@ def fit_on_combinations(
                 F.col("_effect").alias("effect"),
             )
         )
-        updated = join_null_safe(state, lookup, ["lambda", key])
+        updated = join_null_safe(state, lookup, ["lambda", *within, key])
         state = materialize(
             updated.withColumn("_pred", F.col("_pred") + F.col("_effect")).drop("_effect"),
             "effects_state",
@@ -119,17 +111,25 @@ def sweep_rmse(fitted: DataFrame) -> DataFrame:
     )
 
 
-def score_combinations(combos: DataFrame, effects: DataFrame, keys: Sequence[str]) -> DataFrame:
+def score_combinations(
+    combos: DataFrame, effects: DataFrame, keys: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
     """Rows that took no part in the fit, as key combinations, with ``_pred`` for every lambda.
 
-    ``effects`` is the written effects table of a fit. A level that it lacks adds 0."""
-    out = combos.crossJoin(
-        F.broadcast(effects.where("step = 0").select("lambda", F.col("effect").alias("_pred")))
+    ``effects`` is the written effects table of a fit. A level that it lacks adds 0. Combinations
+    whose ``within`` values have no fit are left out."""
+    within = list(within)
+    means = F.broadcast(
+        effects.where("step = 0").select("lambda", *within, F.col("effect").alias("_pred"))
     )
+    out = combos.join(means, within) if within else combos.crossJoin(means)
     for step, key in enumerate(keys, start=1):
-        found = effects.where(F.col("step") == step).select("lambda", "level", "effect")
+        found = effects.where(F.col("step") == step).select("lambda", *within, "level", "effect")
         out = join_null_safe(
-            out.withColumn("level", F.col(key).cast("string")), found, ["lambda", "level"], "left"
+            out.withColumn("level", F.col(key).cast("string")),
+            found,
+            ["lambda", *within, "level"],
+            "left",
         )
         effect = F.coalesce(F.col("effect"), F.lit(0.0))
         out = out.withColumn("_pred", F.col("_pred") + effect).drop("level", "effect")
@@ -151,7 +151,7 @@ def predict_from_effects(
     df: DataFrame, effects: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
     """Score new rows with a fitted effects table (one lambda): mean plus each step's effect of
-    the row's level, a level without an effect adding 0."""
+    the row's level, a level without an effect adding 0. NULL is a level like any other."""
     mu = effects.where(F.col("step") == 0).select(F.col("effect").alias("_mu"))
     out = df.crossJoin(F.broadcast(mu))
     pred = F.col("_mu")
@@ -159,7 +159,8 @@ def predict_from_effects(
         e = effects.where(F.col("step") == step).select(
             F.col("level").alias(f"_lvl{step}"), F.col("effect").alias(f"_e{step}")
         )
-        out = join_small(out, e, out[key].cast("string") == e[f"_lvl{step}"], "left")
+        same = out[key].cast("string").eqNullSafe(e[f"_lvl{step}"])
+        out = join_small(out, e, same, "left")
         pred = pred + F.coalesce(F.col(f"_e{step}"), F.lit(0.0))
     out = out.withColumn("prediction", pred)
     helpers = ["_mu"] + [c for s in range(1, len(keys) + 1) for c in (f"_lvl{s}", f"_e{s}")]

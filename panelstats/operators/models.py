@@ -19,10 +19,17 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import (
+    LinearRegression,
+    LinearRegressionModel,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .moments import Moments
+
 
 def sql_string(value: str) -> str:
     """A Spark SQL string literal."""
@@ -246,7 +253,7 @@ class PartialFit:
 
     rows: int
     coefficients: dict[str, float | None]  # None where the data don't determine one
-    rmse: float
+    rmse: float | None  # None without rows
 
 
 def fit_numeric_terms(
@@ -254,31 +261,18 @@ def fit_numeric_terms(
     label: str,
     numeric: Sequence[str],
     categorical: Sequence[str],
-    baselines: dict[str, str] | None = None,
     tol: float = 1e-9,
 ) -> PartialFit:
     """Coefficients of the numeric terms and RMSE of least squares on all terms.
 
     What the categories leave unexplained of the label and of each numeric term holds all that
     is needed (Frisch, Waugh and Lovell): one small matrix of products of these residuals gives
-    the coefficients, the RMSE and the terms that are combinations of others. Rows with a missing
-    number are left out."""
-    rows = train.dropna(subset=[label, *numeric])
-    shared = build_design(rows, [], categorical, baselines)
-    names = [*numeric, label]
-    scored = rows
-    for i, name in enumerate(names):
-        model = fit_ols(rows, name, [], categorical, prediction_col=f"_fit_{i}", like=shared)
-        scored = model.transform(scored)
-    left = [F.col(name) - F.col(f"_fit_{i}") for i, name in enumerate(names)]
-    stats = scored.agg(
-        F.count(F.lit(1)),
-        *[F.var_pop(name) * F.count(name) for name in names],
-        *[F.sum(x * y) for x in left for y in left],
-    ).first()
-    n, k = stats[0], len(names)
-    spread = np.array(stats[1 : k + 1], float)
-    products = np.array(stats[k + 1 :], float).reshape(k, k)
+    the coefficients, the RMSE and the terms that are combinations of others. It comes from one
+    pass over the rows, see :mod:`.moments`. Rows with a missing value are left out."""
+    moments = Moments(train, numeric, [label], categorical)
+    total = moments.all()
+    n, k = int(total.rows), len(numeric) + 1
+    spread, products = np.diag(total.numbers), total.unexplained()
     free = [i for i in range(k - 1) if spread[i] and products[i, i] > tol * spread[i]]
     scale = np.sqrt(np.diag(products)[free])
     correlation = products[np.ix_(free, free)] / np.outer(scale, scale)
@@ -287,11 +281,13 @@ def fit_numeric_terms(
     solid = values > tol
     solved = vectors[:, solid] @ ((vectors[:, solid].T @ towards) / values[solid])
     tied = (np.abs(vectors[:, ~solid]) > 1e-4).any(axis=1)
+    unit = moments.scale[-1] / moments.scale[:-1]
     found = {
-        numeric[i]: float(solved[j] / scale[j]) for j, i in enumerate(free) if not tied[j]
+        numeric[i]: float(solved[j] / scale[j] * unit[i]) for j, i in enumerate(free) if not tied[j]
     }
     unexplained = max(0.0, products[-1, -1] - solved @ towards)
-    return PartialFit(n, {x: found.get(x) for x in numeric}, float(np.sqrt(unexplained / n)))
+    rmse = float(np.sqrt(unexplained / n) * moments.scale[-1]) if n else None
+    return PartialFit(n, {x: found.get(x) for x in numeric}, rmse)
 
 
 def target_order(train: DataFrame, predictors: Sequence[str], label: str) -> DataFrame:
@@ -336,13 +332,14 @@ def fit_forest(
     max_depth: int = 10,
     seed: int = 1,
     prediction_col: str = "prediction",
-    trees_per_fit: int = 125,
+    trees_per_fit: int = 50,
 ) -> tuple[FittedModel, DataFrame]:
     """Regression forest on numeric predictors and target-ordered categories.
 
     While trees grow, every training row carries a few bytes for each of them. So the forest is
     grown ``trees_per_fit`` trees at a time, with a seed of its own for each part, and the
-    prediction is the mean over all trees.
+    prediction is the mean over all trees. The rows are encoded once for all parts and kept, in
+    their order, since the trees depend on it.
 
     Returns the model and the order table it used."""
     orders_df = target_order(train, categorical, label)
@@ -376,13 +373,33 @@ def fit_forest(
         *[f"_n_{c}" for c in numeric],
         *[f"_forest_{i}" for i in range(fits)],
     ]
-    stages = [
+    encoders = [
         SQLTransformer(statement=order_encoder_sql(orders, global_mean, categorical)),
         SQLTransformer(statement=f"SELECT *, {num_sql}, {present} AS `_seen` FROM __THIS__"),
         VectorAssembler(inputCols=cols, outputCol="_features"),
-        *forests,
+    ]
+    encoded = PipelineModel(encoders).transform(train.dropna(subset=[label, *numeric]))
+    encoded = encoded.select(label, "_features").persist()
+    finish = [
         SQLTransformer(statement=f"SELECT *, ({total}) / {num_trees} AS `_raw_pred` FROM __THIS__"),
         _finish_stage(prediction_col, helpers),
     ]
-    model = Pipeline(stages=stages).fit(train.dropna(subset=[label, *numeric]))
-    return FittedModel(model, prediction_col), orders_df
+    grown = [forest.fit(encoded) for forest in forests]
+    encoded.unpersist()
+    return FittedModel(PipelineModel([*encoders, *grown, *finish]), prediction_col), orders_df
+
+
+def predictions_by_size(model: FittedModel, rows: DataFrame) -> tuple[DataFrame, dict[int, str]]:
+    """Score rows with the first part of a forest, the first two parts, and so on.
+
+    Returns the rows and the prediction column of each number of trees. The sizes share their
+    trees, so one forest gives all of them."""
+    *stages, _, _ = model.pipeline.stages
+    scored, parts, trees, columns = PipelineModel(stages).transform(rows), None, 0, {}
+    for i, forest in enumerate(x for x in stages if isinstance(x, RandomForestRegressionModel)):
+        share = forest.getNumTrees * F.col(f"_forest_{i}")
+        parts = share if parts is None else parts + share
+        trees += forest.getNumTrees
+        columns[trees] = f"trees_{trees}"
+        scored = scored.withColumn(columns[trees], parts / trees)
+    return scored, columns

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import normalize_name
-from ..session import join_small
+from ..session import join_small, materialize
 
 
 def name_index(countries: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -39,7 +39,9 @@ def name_index(countries: DataFrame, aliases: DataFrame) -> DataFrame:
 def resolve_texts(texts: DataFrame, index: DataFrame, text_col: str = "country_text") -> DataFrame:
     """Add ``country_code`` to a table of distinct texts; NULL for unknown or ambiguous ones."""
     with_norm = texts.withColumn("norm_name", normalize_name(text_col))
-    return join_small(with_norm, index, "norm_name", "left").drop("norm_name")
+    # Written, so that checking its size doesn't normalise all names again.
+    written = materialize(index, "name_index")
+    return join_small(with_norm, written, "norm_name", "left").drop("norm_name")
 
 
 def country_lookup(
@@ -63,8 +65,6 @@ def resolve_column(
     The distinct texts are resolved once and materialised, then joined back. The lookup grows
     with the number of distinct spellings, not with the rows, so it is normally broadcast.
     """
-    from ..session import materialize
-
     texts = df.select(F.col(col).alias("country_text")).where(F.col(col).isNotNull()).distinct()
     lookup = materialize(country_lookup(texts, countries, aliases), "country_lookup", lookup_path)
     joined = join_small(df, lookup, df[col] == lookup["country_text"], "left")

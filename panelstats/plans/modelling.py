@@ -251,6 +251,16 @@ def _ols_model(spark: SparkSession, tables_dir: str, scenario: str = "all") -> F
     return _memo(spark, tables_dir, f"ols:{scenario}", build)
 
 
+def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current panel with rate_log, stratum and is_test; written once per session."""
+    return _split(spark, tables_dir, "all")
+
+
+def forest_model(spark: SparkSession, tables_dir: str, num_trees: int = 500) -> FittedModel:
+    """The forest fitted on the training rows, once per session."""
+    return _forest_model(spark, tables_dir, num_trees=num_trees)
+
+
 def _forest_model(
     spark: SparkSession, tables_dir: str, scenario: str = "all", num_trees: int = 500
 ) -> FittedModel:
@@ -297,7 +307,6 @@ def ols_fixed_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
         "rate_log",
         ["population", "gdp_per_capita"],
         ["country", "sex", "year_level", "age"],
-        BASELINES,
     )
     result = (
         fit.rows, fit.coefficients["population"], fit.coefficients["gdp_per_capita"], fit.rmse

@@ -51,8 +51,11 @@ def write_ingest(spark: SparkSession, tables_dir: str, rows_path: str, quarantin
 
 
 def checked_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed rows with country resolution, normalised sex and age, and the first broken rule."""
-    rows = parsed_submissions(spark, tables_dir)
+    """Parsed rows with country resolution, normalised sex and age, and the first broken rule.
+
+    The parsed rows are written first: the lines are parsed once, although the country names are
+    resolved and joined back."""
+    rows = materialize(parsed_submissions(spark, tables_dir), "parsed_submissions")
     resolved = resolve_column(
         rows, tables.countries(spark, tables_dir), tables.country_aliases(spark, tables_dir)
     )
@@ -61,15 +64,25 @@ def checked_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed submission rows that break a panel rule, with the first rule each breaks."""
-    checked = checked_submissions(spark, tables_dir)
+    return _rejected(checked_submissions(spark, tables_dir))
+
+
+def _rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(
         "line_id", "file_name", "line_no", "reason"
     )
 
 
-def valid_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid submissions normalised like the current panel, with line_id and received_at."""
-    checked = checked_submissions(spark, tables_dir)
+def valid_submissions(
+    spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Valid submissions normalised like the current panel, with line_id and received_at.
+
+    ``extra`` names further columns of the parsed rows to keep, such as ``file_name``."""
+    return _valid(checked_submissions(spark, tables_dir), extra)
+
+
+def _valid(checked: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return checked.where(F.col("reason").isNull()).select(
         F.lit(None).cast("bigint").alias("record_id"),
         "country_code",
@@ -88,6 +101,7 @@ def valid_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
         "generation",
         F.col("received_at").alias("released_at"),
         "line_id",
+        *extra,
     )
 
 
@@ -134,6 +148,9 @@ def upsert_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_upsert(spark: SparkSession, tables_dir: str, merged_path: str, rejected_path: str):
     """Write the merged panel and the rejected submissions (with reasons)."""
-    merged = materialize(merged_panel(spark, tables_dir), "", merged_path)
-    rejected = materialize(validate_submissions(spark, tables_dir), "", rejected_path)
-    return merged, rejected
+    checked = materialize(checked_submissions(spark, tables_dir), "checked_submissions")
+    merged = merge_submissions(current_panel(spark, tables_dir), _valid(checked))
+    return (
+        materialize(merged, "", merged_path),
+        materialize(_rejected(checked), "", rejected_path),
+    )

@@ -10,6 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +78,17 @@ def join_small(
     return big.join(small, on, how)
 
 
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on equal keys, NULL matching NULL as it does when grouping by them."""
+    renamed = right.withColumnsRenamed({key: f"_right_{key}" for key in keys})
+    match = reduce(
+        and_, (left[key].eqNullSafe(renamed[f"_right_{key}"]) for key in keys)
+    )
+    return left.join(renamed, match, how).drop(*(f"_right_{key}" for key in keys))
+
+
 def written_bytes(df: DataFrame) -> int:
     """The size of all rows written as JSON, which is near what they take in memory."""
     return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))).cast("long"))).first()[0] or 0

@@ -4,12 +4,21 @@ from __future__ import annotations
 
 import pytest
 
-from panelstats.plans import cleaning, exploration, modelling
+from panelstats.plans import (
+    cleaning,
+    comparable_rates,
+    exploration,
+    model_studies,
+    modelling,
+    publication,
+)
 from oracle import assert_same_rows
 
 
 def _cases():
-    for module in (cleaning, exploration, modelling):
+    for module in (
+        cleaning, exploration, modelling, comparable_rates, model_studies, publication
+    ):
         for name in sorted(dir(module)):
             if name.endswith("_SQL") and not name.startswith("_"):
                 job = name[: -len("_SQL")].lower()
