@@ -228,6 +228,11 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     return current.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def _row_key(doc_id, text) -> F.Column:
+    """Tells rows apart whose ids are missing or repeated; equal rows have equal keys."""
+    return F.xxhash64(doc_id, text)
+
+
 def similar_documents(
     documents: DataFrame,
     threshold: float = 0.8,
@@ -241,14 +246,24 @@ def similar_documents(
     ``class_id`` is the smallest id among the documents that links connect with it, ``n_links``
     the number of other documents with a similarity of at least ``threshold``, copies included,
     and ``n_linked_texts`` the number of other word-run sets among them. A null or empty text has
-    no runs: it is like no other document and forms its own class. Repeated rows are copies.
+    no runs: it is like no other document and forms its own class. Repeated rows are copies, and
+    rows without an id or with the id of another text are compared like all others.
     """
+    found = _classified(documents, threshold, size, tolerance, id_column, text_column)
+    return found.select("doc_id", "class_id", "n_links", "n_linked_texts")
+
+
+def _classified(
+    documents: DataFrame, threshold: float, size: int, tolerance: float, id_column: str,
+    text_column: str,
+) -> DataFrame:
+    """:func:`similar_documents` with each row's ``row_key`` and that of its class's first row."""
     spark = documents.sparkSession
     ship_package(spark)
     texts = documents.select(
         F.col(id_column).cast("long").alias("doc_id"),
         F.col(text_column).cast("string").alias("text"),
-    )
+    ).withColumn("row_key", _row_key("doc_id", "text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -270,20 +285,24 @@ def similar_documents(
                 bands.append(key.view(np.int64).tolist())
             yield pa.record_batch(
                 [batch.column(0), pa.array(digests, pa.binary()),
-                 pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc_id", "digest", "signature", "bands"],
+                 pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
+                 batch.column(2)],
+                names=["doc_id", "digest", "signature", "bands", "row_key"],
             )
 
     described = materialize(
         texts.mapInArrow(
-            describe, "doc_id long, digest binary, signature binary, bands array<long>"
+            describe,
+            "doc_id long, digest binary, signature binary, bands array<long>, row_key long",
         ),
         "signatures",
     )
+    # Rows with an id come first, then the smallest id.
+    first_row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key")
     classes = materialize(
         described.where("digest is not null")
         .groupBy("digest")
-        .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"),
+        .agg(F.count("*").alias("copies"), F.min(first_row).alias("first_row"),
              F.first("signature").alias("signature"), F.first("bands").alias("bands")),
         "classes",
     )
@@ -307,17 +326,21 @@ def similar_documents(
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles(text, size).tobytes() for text in batch.column(1).to_pylist()]
-            yield pa.record_batch([batch.column(0), pa.array(found, pa.binary())],
-                                  names=["digest", "runs"])
+            found = pa.record_batch([batch.column(0), pa.array(found, pa.binary())],
+                                    names=["digest", "runs"])
+            # Different rows may share a key, if hardly ever.
+            right = [
+                hashlib.blake2b(runs.as_py(), digest_size=16).digest() == digest.as_py()
+                for digest, runs in zip(*found.columns)
+            ]
+            yield found.filter(pa.array(right, pa.bool_()))
 
     wanted = members.select("digest").distinct().join(
-        classes.select("digest", "copies", "first_id", "signature"), "digest"
+        classes.select("digest", "copies", "first_row.row_key", "signature"), "digest"
     )
     wanted = materialize(wanted, "compared")
-    # Repeated ids may stand for other texts, so the digest is checked again.
     first_texts = join_small(
-        texts.withColumnRenamed("doc_id", "first_id"), wanted.select("digest", "first_id"),
-        "first_id", "inner", 500_000,
+        texts, wanted.select("digest", "row_key"), "row_key", "inner", 500_000
     )
     runs = (
         first_texts.select("digest", "text")
@@ -329,7 +352,7 @@ def similar_documents(
     tiles = (
         members.withColumn("block", block)
         .withColumn("other", other)
-        .join(runs.join(wanted.drop("first_id"), "digest"), "digest")
+        .join(runs.join(wanted.drop("row_key"), "digest"), "digest")
         .select("digest", "band", "key", F.least("block", "other").alias("low"),
                 F.greatest("block", "other").alias("high"), "block", "copies", "signature",
                 "runs")
@@ -349,22 +372,25 @@ def similar_documents(
     grouped = (
         classes.where("copies > 1").select("digest").unionByName(totals.select("digest"))
         .distinct()
-        .join(classes.select("digest", "copies", "first_id"), "digest")
+        .join(classes.select("digest", "copies", "first_row"), "digest")
         .join(totals, "digest", "left")
         .join(roots.withColumnRenamed("node", "digest"), "digest", "left")
         .withColumn("root", F.coalesce("root", "digest"))
     )
     grouped = materialize(grouped, "groups")
-    firsts = grouped.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    known = grouped.join(firsts, "root").select(
-        "digest", "class_id", F.coalesce("links", F.lit(0)).alias("links"),
+    firsts = grouped.groupBy("root").agg(F.min("first_row").alias("first_row"))
+    known = grouped.drop("first_row").join(firsts, "root").select(
+        "digest", F.col("first_row.doc_id").alias("class_id"),
+        F.col("first_row.row_key").alias("first_key"), F.coalesce("links", F.lit(0)).alias("links"),
         (F.coalesce("linked_documents", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-    return described.select("doc_id", "digest").join(known, "digest", "left").select(
+    return described.select("doc_id", "digest", "row_key").join(known, "digest", "left").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("links", F.lit(0)).cast("long").alias("n_linked_texts"),
+        "row_key",
+        F.coalesce("first_key", "row_key").alias("first_key"),
     )
 
 
@@ -374,8 +400,11 @@ def keep_one_of_each_class(
 ) -> DataFrame:
     """The documents without near duplicates: of each class the one with the smallest id stays.
 
-    All columns are kept. Rows that repeat the id that stays are not told apart from it.
+    All columns are kept. Rows equal in id and text are not told apart; another text with the id
+    of a duplicate stays.
     """
-    found = similar_documents(documents, threshold, size, 1e-6, id_column, text_column)
-    extra = found.where("doc_id != class_id").select(F.col("doc_id").alias(id_column)).distinct()
-    return join_small(documents, materialize(extra, "duplicates"), id_column, "left_anti", 500_000)
+    found = _classified(documents, threshold, size, 1e-6, id_column, text_column)
+    extra = found.where("row_key != first_key").select(F.col("row_key").alias("_duplicate")).distinct()
+    key = _row_key(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
+    extra = materialize(extra, "duplicates")
+    return join_small(documents, extra, key == extra["_duplicate"], "left_anti", 500_000)

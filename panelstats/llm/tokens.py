@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -13,9 +15,50 @@ from tokenizers import Tokenizer
 REMEMBERED_WORDS = 500_000
 # Characters encoded at a time, which bounds the worker's memory.
 BLOCK_CHARS = 1_500_000
-# Characters that Python counts as white space and the tokenizers do not.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
-
+# Characters that Python counts as white space and the tokenizers do not, and the mark below.
+_SEPARATORS = "\0\x1c\x1d\x1e\x1f"
+# White space that needs care: all but single spaces and one or two line breaks between words.
+_RARE_SPACES = "\t\r\x0b\x0c\x85\xa0"
+_WIDE_SPACES = re.compile("[\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+_SPACE_RUNS = ("  ", " \n", "\n ", "\n\n\n")
+_SPACED_WORDS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+# Put before words that follow no space, since most do.
+_NO_SPACE = "\0"
+
+
+def _is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
+def spaced_words(text: str) -> list[str]:
+    """Cut a text where no byte-level token can reach across; the cuts keep all white space.
+
+    A cut stands for itself with a space before it, unless it starts with a line break or with
+    the mark ``_NO_SPACE``.
+    """
+    if not text:
+        return []
+    if (
+        text[0].isspace()
+        or text[-1].isspace()
+        or any(x in text for x in _SPACE_RUNS)
+        or any(x in text for x in _RARE_SPACES)
+        or not _is_latin(text) and _WIDE_SPACES.search(text)
+    ):
+        found = _SPACED_WORDS.findall(text)
+        return [x[1:] if x[0] == " " and not x.isspace() else _NO_SPACE + x for x in found]
+    found = text.replace("\n", " \n").split(" ")
+    found[0] = _NO_SPACE + found[0]
+    return found
+
+
+def written_out(cut: str) -> str:
+    """The text that a cut of :func:`spaced_words` stands for."""
+    return cut[1:] if cut[0] == _NO_SPACE else cut if cut[0] == "\n" else " " + cut
 
 
 def byte_characters() -> dict[int, int]:
@@ -29,6 +72,7 @@ def byte_characters() -> dict[int, int]:
 
 
 _BYTE_CHARACTERS = byte_characters()
+_SPACE = chr(_BYTE_CHARACTERS[ord(" ")])
 _ENCODERS: dict[str, "WordEncoder"] = {}
 
 
@@ -43,13 +87,21 @@ class WordEncoder(dict):
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # Texts with one of these go to the tokenizer as a whole: strings that stand for control
+        # tokens reach across words.
+        special = self.tokenizer.get_added_tokens_decoder().values()
+        self.whole = [*_SEPARATORS, *(x.content for x in special)]
         keeps_spaces = bool(self._ids([" "])[0])
+        self.find, self.written_out = str.split, str
+        self.space = ""
+        if keeps_spaces:
+            self.find, self.written_out, self.space = spaced_words, written_out, _SPACE
         self.folds_case = self._ids(["A"]) == self._ids(["a"])
         self.merge = self.tokenizer.model.tokenize
-        probes = ["word", "Zug", "ñandú"] + [" word", " été"] * keeps_spaces
-        self.merges_words = [self._merge(x) for x in probes] == self._ids(probes)
-        self.find = re.compile(r" ?\S+|\s+(?!\S)|\s+" if keeps_spaces else r"\S+").findall
+        probes = ["word", "zug", "ñandú"]
+        self.merges_words = [self._merge(x) for x in probes] == self._ids(
+            [self.written_out(x) for x in probes]
+        )
         self.forget()
 
     def forget(self) -> None:
@@ -70,46 +122,57 @@ class WordEncoder(dict):
 
         Such a word is one unit to the pre-tokenizer, so only the merges are left to do.
         """
-        if not word.removeprefix(" ").isalpha() or ord(max(word)) > 255:
+        letters, space = word, self.space
+        if word[0] == _NO_SPACE:
+            letters, space = word[1:], ""
+        if not letters.isalpha():
             return None
-        if self.folds_case:
-            word = word.lower()
-        written = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-        return [token.id for token in self.merge(written)]
+        if not letters.isascii():
+            if ord(max(letters)) > 255:
+                return None
+            letters = letters.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return [token.id for token in self.merge(space + letters)]
 
     def _learn(self) -> None:
-        """Encode the pending words; a final comma or full stop after a letter stands alone."""
-        known = len(self.starts)
-        split, stems = [], {}
+        """Encode the pending words; line breaks before a word and a final comma or full stop
+        after a letter stand alone."""
+        known, folds_case, find, merge = len(self.starts), self.folds_case, self.get, self._merge
+        split: list[tuple[str, str]] = []
+        stems: dict[str, list[int]] = {}
+        alone = dict(zip(".,\n", self._ids([*".,\n"])))
+        unknown, broken = [], []
         for word in self.pending:
-            tail = ""
-            if word[-1] in ".," and word[-2:-1].isascii() and word[-2:-1].isalpha():
-                word, tail = word[:-1], word[-1]
-            if self.folds_case and word.isascii():
+            tail = word[-1]
+            if (tail == "." or tail == ",") and word[-2:-1].isascii() and word[-2:-1].isalpha():
+                word = word[:-1]
+            else:
+                tail = ""
+            if word[0] == "\n" and len(word) > 1:
+                word = _NO_SPACE + word[1:]
+                broken.append(len(split))
+            if folds_case and (word.isascii() or ord(max(word)) < 256):
                 word = word.lower()
             split.append((word, tail))
-            stems[word] = None
-        for tail in ".,":
-            stems[tail] = None
-        unknown = []
-        for stem in stems:
-            place = self.get(stem, known)
+            if word in stems:
+                continue
+            place = find(word, known)
             if place < known:
                 start = self.starts[place]
-                stems[stem] = self.flat[start : start + self.lengths[place]]
+                stems[word] = self.flat[start : start + self.lengths[place]].tolist()
                 continue
-            ids = self._merge(stem) if self.merges_words else None
+            ids = merge(word) if self.merges_words else None
             if ids is None:
-                unknown.append(stem)
-            else:
-                stems[stem] = array("I", ids)
-        for stem, ids in zip(unknown, self._ids(unknown)):
-            stems[stem] = array("I", ids)
-        for word, tail in split:
-            ids = stems[word] + stems[tail] if tail else stems[word]
-            self.starts.append(len(self.flat))
-            self.lengths.append(len(ids))
-            self.flat.extend(ids)
+                unknown.append(word)
+                ids = []
+            stems[word] = ids
+        stems.update(zip(unknown, self._ids([self.written_out(x) for x in unknown])))
+        found = [stems[word] + alone[tail] if tail else stems[word] for word, tail in split]
+        for i in broken:
+            found[i] = alone["\n"] + found[i]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        self.starts.frombytes((len(self.flat) + np.cumsum(lengths) - lengths).tobytes())
+        self.lengths.frombytes(lengths.tobytes())
+        self.flat.extend(chain.from_iterable(found))
         self.pending = []
 
     def _encode_block(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +182,7 @@ class WordEncoder(dict):
         words: list[str] = []
         counts = np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
-            if _SEPARATORS.search(text):
+            if any(x in text for x in self.whole):
                 whole[i] = self._ids([text])[0]
                 continue
             found = self.find(text)
@@ -127,7 +190,10 @@ class WordEncoder(dict):
             words += found
         places = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         if self.pending:
+            # Thousands of short lists make the garbage collector search in vain.
+            gc.disable()
             self._learn()
+            gc.enable()
         lengths = np.frombuffer(self.lengths, np.int64)[places] if words else places
         starts = np.frombuffer(self.starts, np.int64)[places] if words else places
         word_ends = np.concatenate([[0], np.cumsum(lengths)])

@@ -75,6 +75,9 @@ def _ngrams(letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             mixed = (hashed + np.uint32(n)) * np.uint32(0x9E3779B1)
             yield mixed >> np.uint32(32 - BUCKET_BITS), valid
 
+# The logarithm of the odds that a text is toxic where nothing speaks for it.
+NOT_TOXIC = -30.0
+
 
 @dataclass
 class ToxicityModel:
@@ -96,16 +99,16 @@ class ToxicityModel:
         return sums, counts
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        """The probability that each text is toxic; a text without words has the lowest one."""
+        """The probability that each text is toxic; 0 for a text without words."""
         runs, counts = self.run_scores(texts)
-        worst = np.full(len(texts), min(0.0, float(runs.min())) if len(runs) else 0.0)
+        worst = np.zeros(len(texts))
         if len(runs):
             filled = counts > 0
             first = np.concatenate([[0], np.cumsum(counts[filled])[:-1]])
             worst[filled] = np.maximum.reduceat(runs, first)
         a, b, c = self.calibration
         logits = a + b * worst + c * np.log1p(counts)
-        return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
+        return np.where(counts > 0, 1 / (1 + np.exp(-np.clip(logits, -30, 30))), 0.0)
 
 
 def _features(texts: list[str], keep: float, rng) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -153,13 +156,15 @@ def train(
 
     The first rounds give every run its text's label. The later ones keep, for toxic texts, the
     runs that score high so far, since most of a toxic text is harmless.
+
+    Unless there are texts of both labels nothing can be told apart, and every text counts as
+    harmless.
     """
     rng = np.random.default_rng(seed)
     size = 1 << BUCKET_BITS
     toxic = np.asarray(toxic, bool)
-    share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     if not len(toxic) or toxic.all() or not toxic.any():
-        return ToxicityModel(np.zeros(size, np.float32), (float(np.log(share / (1 - share))), 0, 0))
+        return ToxicityModel(np.zeros(size, np.float32), (NOT_TOXIC, 0, 0))
     embeddings = rng.normal(0, 0.01, (size, DIMENSIONS)).astype(np.float32)
     direction = rng.normal(0, 1, DIMENSIONS)
     direction *= 1 / np.linalg.norm(direction)
@@ -260,7 +265,7 @@ def score_documents(
 ) -> DataFrame:
     """``doc_id`` and ``score``, the probability of toxicity, for every row.
 
-    Null and empty texts and texts without letters get the score of harmless text.
+    Null and empty texts and texts without letters score 0.
     """
     ship_package(documents.sparkSession)
 

@@ -62,7 +62,6 @@ def empty(spark):
 
 def encoded(name: str, rows: list[tuple], end_id: int) -> dict[int, list[int]]:
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     found = tokenizer.encode_batch([r[1] or "" for r in rows], add_special_tokens=False)
     return {row[0]: [*x.ids, end_id] for row, x in zip(rows, found)}
 
