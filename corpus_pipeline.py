@@ -21,7 +21,9 @@ from panelstats.session import join_small, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that a classifier learnt from ``labels`` doesn't take for toxic."""
+    """Documents that a classifier learnt from ``labels`` doesn't take for toxic.
+
+    Null and empty texts stay. Without labels of both kinds, also in an empty table, all stay."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     return remove_toxic(docs, train(*training_texts(docs, labels)))
 
@@ -30,28 +32,38 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     """All documents, without the passages that one unlike them holds.
 
     Near duplicates keep what they share and lose the same passages to others, so they are still
-    alike when all but one of them are removed.
+    alike when all but one of them are removed. Null and empty texts stay as they are. A column
+    ``n_chars``, if there is one, follows the shorter texts.
     """
     classes = similar_documents(docs).groupBy("doc_id").agg(F.min("class_id").alias("_class_id"))
     classes = materialize(classes, "classes")
     held = materialize(join_small(docs, classes, "doc_id", "left", 500_000), "classified")
     cleaned = remove_repeated_passages(held, holder_column="_class_id")
-    n_chars = F.coalesce(F.char_length("text").cast("long"), "n_chars")
-    return cleaned.select(*docs.columns).withColumn("n_chars", n_chars)
+    cleaned = cleaned.select(*docs.columns)
+    if "n_chars" in docs.columns:
+        n_chars = F.coalesce(F.char_length("text").cast("long"), "n_chars")
+        cleaned = cleaned.withColumn("n_chars", n_chars)
+    return cleaned
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates and every other document."""
+    """One document of each group of near duplicates and every other document.
+
+    Null and empty texts are like no other and stay."""
     return keep_one_of_each_class(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without passages of ``benchmark``."""
+    """Documents without passages of ``benchmark``; all, if that table is empty.
+
+    Null and empty texts have no passages and stay."""
     return remove_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The remaining documents as pieces of sequences of 2048 tokens."""
+    """The remaining documents as pieces of sequences of 2048 tokens.
+
+    A null or empty text is its end token alone. Without documents there are no pieces."""
     return pack_sequences(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)
 
 
