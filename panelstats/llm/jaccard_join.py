@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelstats.llm.runtime import ship_package
+from panelstats.llm.runtime import ship_package, tidy
+from panelstats.llm.runtime import values as values_of
 from panelstats.session import join_small, materialize
 
 BANDS = 12
@@ -268,7 +269,7 @@ def _classified(
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests, signatures, bands = [], [], []
-            for text in batch.column(1).to_pylist():
+            for text in values_of(batch.column(1)):
                 runs = shingles(text, size)
                 if not len(runs):
                     digests.append(None)
@@ -292,7 +293,7 @@ def _classified(
 
     described = materialize(
         texts.mapInArrow(
-            describe,
+            tidy(describe),
             "doc_id long, digest binary, signature binary, bands array<long>, row_key long",
         ),
         "signatures",
@@ -325,7 +326,7 @@ def _classified(
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingles(text, size).tobytes() for text in batch.column(1).to_pylist()]
+            found = [shingles(text, size).tobytes() for text in values_of(batch.column(1))]
             found = pa.record_batch([batch.column(0), pa.array(found, pa.binary())],
                                     names=["digest", "runs"])
             # Different rows may share a key, if hardly ever.
@@ -344,7 +345,7 @@ def _classified(
     )
     runs = (
         first_texts.select("digest", "text")
-        .mapInArrow(extract, "digest binary, runs binary")
+        .mapInArrow(tidy(extract), "digest binary, runs binary")
         .dropDuplicates(["digest"])
     )
     block = F.pmod(F.xxhash64("digest"), F.col("blocks"))

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelstats.llm.runtime import ship_package
+from panelstats.llm.runtime import ship_package, tidy, values
 from panelstats.session import join_small, materialize
 
 _LINE_END = re.compile(r"\n+|(?<=[.!?])\s+")
@@ -134,7 +134,7 @@ def remove_repeated_passages(
             (
                 (holder, text_id, *piece)
                 for batch in batches
-                for holder, text_id, value in zip(*(x.to_pylist() for x in batch.columns))
+                for holder, text_id, value in zip(*map(values, batch.columns))
                 for piece in pieces(value, min_chars)
             ),
             found_schema,
@@ -145,7 +145,7 @@ def remove_repeated_passages(
             (
                 (piece["piece"], piece["shares"], value[piece["start"] : piece["end"]])
                 for batch in batches
-                for value, owned in zip(*(x.to_pylist() for x in batch.columns))
+                for value, owned in zip(*map(values, batch.columns))
                 for piece in owned
             ),
             owned_schema,
@@ -154,7 +154,7 @@ def remove_repeated_passages(
 
     found = materialize(
         texts.where("text is not null").mapInArrow(
-            find, "holder long, text_id long, piece long, start int, end int"
+            tidy(find), "holder long, text_id long, piece long, start int, end int"
         ),
         "pieces",
     )
@@ -179,7 +179,7 @@ def remove_repeated_passages(
     owned = (
         join_small(texts, materialize(owners, "owners"), ["holder", "text_id"], "inner", 50_000)
         .select("text", "pieces")
-        .mapInArrow(extract, "piece long, shares int, owned string")
+        .mapInArrow(tidy(extract), "piece long, shares int, owned string")
         .dropDuplicates(["piece"])
         .select("piece", "owned", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
     )
@@ -199,7 +199,7 @@ def remove_repeated_passages(
             cleaned = [
                 cut(value, found) if found else value
                 for value, found in zip(
-                    batch.column(place).to_pylist(), batch.column("_removals").to_pylist()
+                    values(batch.column(place)), values(batch.column("_removals"))
                 )
             ]
             batch = batch.drop_columns(["_removals"])
@@ -210,5 +210,5 @@ def remove_repeated_passages(
         .withColumn("_holder", holder)
         .join(removals, ["_holder", "_text_id"], "left")
         .select(*documents.columns, "_removals")
-        .mapInArrow(remove, documents.schema)
+        .mapInArrow(tidy(remove), documents.schema)
     )

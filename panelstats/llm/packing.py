@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelstats.llm.runtime import ship_package
+from panelstats.llm.runtime import ship_package, tidy, values
 from panelstats.llm.tokens import word_encoder
 from panelstats.session import materialize
 
@@ -106,7 +106,7 @@ def _pack_documents(tokenizer_path: str, end_id: int, length: int, windows: int)
         packer = OpenWindows(length, windows, TaskContext.get().partitionId() << 36)
         for batch in batches:
             doc_ids = batch.column(0).to_pylist()
-            for doc_id, ids in zip(doc_ids, encoder.encode(batch.column(1).to_pylist(), end_id)):
+            for doc_id, ids in zip(doc_ids, encoder.encode(values(batch.column(1)), end_id)):
                 packer.add(doc_id, 0, ids, len(ids))
                 if len(packer.rows) >= 4096:
                     yield packer.take()
@@ -158,7 +158,9 @@ def pack_sequences(
     ship_package(spark)
     columns = documents.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"))
     packed = materialize(
-        columns.mapInArrow(_pack_documents(tokenizer_path, end_id, length, windows), PIECES_DDL),
+        columns.mapInArrow(
+            tidy(_pack_documents(tokenizer_path, end_id, length, windows)), PIECES_DDL
+        ),
         "packed",
     )
     still_open = packed.where("is_open")

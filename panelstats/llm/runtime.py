@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import ctypes
+import functools
+import gc
 import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import SparkSession
 
@@ -36,6 +41,32 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(context.applicationId)
 
 
+def values(column: pa.Array) -> Iterator:
+    """The column's values one by one, so that long texts aren't all held twice."""
+    return (value.as_py() for value in column)
+
+
+def tidy(function: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A function for ``mapInArrow`` that gives its memory back to the system when it ends.
+
+    Spark keeps Python workers for later tasks, and a worker would go on holding the most it ever
+    needed.
+    """
+
+    @functools.wraps(function)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from function(batches)
+        finally:
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+            if trim:
+                trim(0)
+
+    return run
+
+
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new folder URI under the shared scratch space that drivers and executors can write to."""
     path = scratch_path(spark, name)

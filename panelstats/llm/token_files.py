@@ -19,7 +19,14 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelstats.llm.runtime import create_file, open_file, shared_folder, ship_package
+from panelstats.llm.runtime import (
+    create_file,
+    open_file,
+    shared_folder,
+    ship_package,
+    tidy,
+    values,
+)
 from panelstats.llm.tokens import word_encoder
 from panelstats.session import materialize
 
@@ -104,7 +111,7 @@ def _write(folder: str, tokenizer_path: str, end_id: int):
         writer, tokens = None, 0
         for batch in batches:
             doc_ids = batch.column(0).to_pylist()
-            for doc_id, ids in zip(doc_ids, encoder.encode(batch.column(1).to_pylist(), end_id)):
+            for doc_id, ids in zip(doc_ids, encoder.encode(values(batch.column(1)), end_id)):
                 if writer is None:
                     path, stream = create_file(folder, ".tokens.zst")
                     writer, first = TokenFileWriter(stream), doc_id
@@ -141,7 +148,7 @@ def write_token_files(
         )
         .repartitionByRange("id")
         .sortWithinPartitions("id")
-        .mapInArrow(_write(folder, tokenizer_path, end_id), MANIFEST_DDL)
+        .mapInArrow(tidy(_write(folder, tokenizer_path, end_id)), MANIFEST_DDL)
     )
     # One row per file: the only rows that meet in a single task.
     earlier = Window.orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)

@@ -5,14 +5,14 @@ from __future__ import annotations
 import gc
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
 # Words remembered per Python worker; the memory is cleared and refilled beyond it.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 400_000
 # Characters encoded at a time, which bounds the worker's memory.
 BLOCK_CHARS = 1_500_000
 # Characters that Python counts as white space and the tokenizers do not, and the mark below.
@@ -73,6 +73,7 @@ def byte_characters() -> dict[int, int]:
 
 _BYTE_CHARACTERS = byte_characters()
 _SPACE = chr(_BYTE_CHARACTERS[ord(" ")])
+_LAST = object()
 _ENCODERS: dict[str, "WordEncoder"] = {}
 
 
@@ -207,17 +208,17 @@ class WordEncoder(dict):
         sizes = [len(parts[i]) + 1 for i in range(0, len(parts), 2)]
         return np.concatenate(parts).astype("<u4"), np.cumsum(sizes)
 
-    def encode(self, texts: list[str | None], end_id: int) -> Iterator[np.ndarray]:
+    def encode(self, texts: Iterable[str | None], end_id: int) -> Iterator[np.ndarray]:
         """The ids of each text followed by ``end_id``; a null text counts as empty."""
-        start = 0
-        while start < len(texts):
-            size, stop = 0, start
-            while stop < len(texts) and (stop == start or size < BLOCK_CHARS):
-                size += len(texts[stop] or "")
-                stop += 1
-            ids, ends = self._encode_block([x or "" for x in texts[start:stop]], end_id)
-            yield from np.split(ids, ends[:-1])
-            start = stop
+        block, size = [], 0
+        for text in chain(texts, [_LAST]):
+            if block and (text is _LAST or size >= BLOCK_CHARS):
+                ids, ends = self._encode_block(block, end_id)
+                yield from np.split(ids, ends[:-1])
+                block, size = [], 0
+            if text is not _LAST:
+                block.append(text or "")
+                size += len(block[-1])
 
 
 def word_encoder(path: str) -> WordEncoder:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelstats.llm.runtime import ship_package
+from panelstats.llm.runtime import ship_package, tidy
 
 BUCKET_BITS = 18
 DIMENSIONS = 12
@@ -279,7 +279,7 @@ def score_documents(
     columns = documents.select(
         F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text")
     )
-    return columns.mapInArrow(score, "doc_id long, score double")
+    return columns.mapInArrow(tidy(score), "doc_id long, score double")
 
 
 def remove_toxic(
@@ -292,4 +292,4 @@ def remove_toxic(
         for batch in batches:
             yield batch.filter(pa.array(_scored(model, batch, text_column) < threshold))
 
-    return documents.mapInArrow(keep, documents.schema)
+    return documents.mapInArrow(tidy(keep), documents.schema)
