@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelstats.llm.best_matches import BestMatches
-from panelstats.llm.runtime import create_file, open_file, shared_folder, ship_package
+from panelstats.llm.runtime import create_file, draw, open_file, shared_folder, ship_package
 from panelstats.session import materialize
 
 # Vectors in one tree, and in one leaf.
@@ -191,8 +191,8 @@ def plant_trees(rows: DataFrame) -> DataFrame:
     may hold, such as copies of one vector, gets several trees.
     """
     spark = rows.sparkSession
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").collect()
-    points = np.array([r["vector"] for r in sample], float)
+    sample = draw(rows.select("id", "vector"), F.xxhash64("id"), SAMPLE_ROWS).collect()
+    points = np.array([r["vector"] for r in sorted(sample)], float)
     n_trees = -(-rows.count() // TREE_ROWS)
     centres = points[spread_out(points, min(n_trees, 256))[0]]
     lengths = (centres**2).sum(axis=1)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelstats.llm.runtime import ship_package
+from panelstats.llm.runtime import draw, ship_package
 
 KINDS = ("email", "ip", "card", "phone")
 # Texts from which places for training are drawn, and the number of places.
@@ -452,9 +452,10 @@ def find_personal_data(
     columns = documents.select(
         F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text")
     )
-    drawn = columns.where("text <> ''").select(F.substring("text", 1, 20_000).alias("text"))
-    sample = drawn.orderBy(F.xxhash64("text"), "text").limit(SAMPLED_TEXTS).collect()
-    model = train([row["text"] for row in sample])
+    drawn = draw(columns.where("text <> ''").select("text"), F.xxhash64("text"), SAMPLED_TEXTS)
+    # Places for training are short, so the beginning of a very long text offers enough of them.
+    sample = drawn.select(F.substring("text", 1, 20_000).alias("text")).collect()
+    model = train(sorted(row["text"] for row in sample))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

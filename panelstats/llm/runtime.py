@@ -13,7 +13,8 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelstats.session import scratch_path
 
@@ -41,6 +42,18 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(context.applicationId)
 
 
+def draw(rows: DataFrame, key: Column, size: int) -> DataFrame:
+    """The rows with the ``size`` smallest values of a hash ``key``, one for each value.
+
+    Only hashes are sorted, so that whole rows never travel before they are chosen.
+    """
+    hashed = rows.withColumn("_hash", key)
+    smallest = hashed.select("_hash").distinct().orderBy("_hash").limit(size)
+    last = smallest.agg(F.max("_hash")).first()[0]
+    chosen = hashed.where(F.col("_hash") <= F.lit(last).cast("long"))
+    return chosen.dropDuplicates(["_hash"]).drop("_hash")
+
+
 def values(column: pa.Array) -> Iterator:
     """The column's values one by one, so that long texts aren't all held twice."""
     return (value.as_py() for value in column)
