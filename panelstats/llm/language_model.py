@@ -1,22 +1,26 @@
 """A hashed maximum-entropy language model whose softmax is factored by word classes.
 
-The probability of a word is that of its class given the two words before it, times that of the
-word in its class. A word's class follows from its ending, so every word has one, seen before or
-not. The class softmax uses hashed features of the preceding classes: each of the
-two alone (the farther one skips a word) and both together. It is trained on the counts of all
-training documents: executors compute the gradient of their share of the context table, the
-driver adds them up and moves the weights. Scoring looks up class probabilities for whole blocks
-of tokens at once.
+The probability of a word is that of its class given the words before it, times that of its slot
+among the class's slots given the class and those words, times its share of the slot's tokens. A
+word's class follows from its ending and its slot from a hash. Both choices are softmaxes over the
+same hashed features: the word before (a bigram), the word two back (a skip), and both together (a
+trigram). Words that training holds once, or never, form a class of their own. It is shared out
+evenly among those seen once and an estimate of how many words are still unseen, so that the
+probabilities of all words add up to one.
+
+Training passes over all training documents. Every task updates its own copy of the weights from
+its share of the documents, and the copies are averaged, each row by how often a task met it.
 
 Documents are read in blocks. A block asks for the corpus counts of each of its distinct words
-once, so what is shuffled is far smaller than the text.
+once, so what is shuffled is far smaller than the text; training and scoring then read the blocks
+without another shuffle.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +29,25 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelstats.llm.runtime import ship_package
+from panelstats.llm.runtime import ship_package, tidy
 from panelstats.session import materialize
 
-CLASSES = 128
-PAIR_FEATURES = 1024
+# Classes of words, and slots within each class.
+CLASSES = 64
+CELLS = CLASSES * CLASSES
+# The class of words that training holds at most once; class 0 holds the end token alone.
+RARE = 1
+# Rows of the weight table that hashed features share.
+ROWS = 1 << 15
+# Weight rows that are averaged together.
+SLICE = 1 << 10
+# A word counts as itself in a feature from this many occurrences, below that as its ending.
+CONTEXT_MIN = 4
 # Characters of text in one block.
 BLOCK_CHARS = 12_000_000
-# Count taken from every seen word of a class and given to the unseen words of that class.
-DISCOUNT = 0.7
-STEPS = 20
+# Tokens per gradient update.
+STEP_TOKENS = 8192
+LEARNING_RATE = 1.0
 END = b""
 
 _LOWER = bytes(i + 32 if 0x41 <= i <= 0x5A else i for i in range(256))
@@ -46,60 +59,137 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").translate(_LOWER).split(), END]
 
 
-def word_class(word: bytes) -> int:
-    """0 for the end token, else a class made of the last two bytes before any punctuation."""
-    return 1 + zlib.crc32(word.rstrip(_MARKS)[-2:]) % (CLASSES - 1) if word else 0
+@dataclass
+class Vocabulary:
+    """What the model knows of a list of words and their corpus counts."""
+
+    cells: np.ndarray  # class * CLASSES + slot
+    symbols: np.ndarray  # what stands for the word in a feature
+
+    @classmethod
+    def of(cls, words: list[bytes], totals: np.ndarray) -> Vocabulary:
+        n = len(words)
+        ending = np.fromiter((zlib.crc32(w.rstrip(_MARKS)[-2:]) for w in words), np.uint64, n)
+        whole = np.fromiter(map(zlib.crc32, words), np.uint64, n)
+        cells = (2 + ending % (CLASSES - 2)) * CLASSES + whole % CLASSES
+        cells[totals < 2] = RARE * CLASSES
+        cells[np.fromiter((w == END for w in words), bool, n)] = 0
+        return cls(cells.astype(np.int64), np.where(totals < CONTEXT_MIN, ending + (1 << 32), whole))
 
 
-def _features() -> np.ndarray:
-    """The features of every context (class two words back, class one word back)."""
-    older, newer = np.divmod(np.arange(CLASSES**2), CLASSES)
-    pair = (older * 0x9E3779B1 + newer * 0x85EBCA6B) % (1 << 32) >> 22
-    return np.stack([newer, CLASSES + older, 2 * CLASSES + pair], 1)
+def _hashed(symbols: np.ndarray, salt: int | np.ndarray) -> np.ndarray:
+    """Weight rows of ``symbols``; other salts give other rows."""
+    mixed = (symbols + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= (mixed >> np.uint64(29)) + np.asarray(salt, np.uint64) * np.uint64(0xBF58476D1CE4E5B9)
+    return (mixed * np.uint64(0x94D049BB133111EB) >> np.uint64(40)).astype(np.int64) % ROWS
 
 
-def _log_softmax(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    scores = weights[-1] + weights[features].sum(1)
-    scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+def _features(newer: np.ndarray, older: np.ndarray, question: int | np.ndarray) -> list[np.ndarray]:
+    """Weight rows of the bigram, skip and trigram features for one question's softmax."""
+    both = newer * np.uint64(0xD6E8FEB86659FD93) + older
+    return [_hashed(x, 3 * question + i) for i, x in enumerate((newer, older, both))]
 
 
-def train_classes(contexts: DataFrame, steps: int = STEPS) -> np.ndarray:
-    """Natural log probabilities [context, class] from counts (context, class, n).
+def unseen_words(once: int, twice: int) -> float:
+    """How many words a corpus misses, from how many it holds once and twice (Chao's estimate)."""
+    return once * (once - 1) / (2 * (twice + 1))
 
-    The table has at most CLASSES**3 rows whatever the corpus. Every step adds the gradients of
-    all its partitions.
+
+# One of the two softmaxes behind a token: which tokens it is asked for, the log shares of its
+# answers without any context, the features' weight rows, and the right answers.
+Choice = tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]
+
+
+@dataclass
+class Model:
+    """The weights of the features and what was counted over the whole training corpus."""
+
+    weights: np.ndarray  # [ROWS, CLASSES]
+    cell_tokens: np.ndarray  # training tokens of each cell
+    rare_words: float  # words seen once or not at all, known and estimated
+
+    def __post_init__(self) -> None:
+        slots = self.cell_tokens.reshape(CLASSES, CLASSES) + 0.01
+        classes = slots.sum(1) + 1
+        self.class_base = np.log(classes / classes.sum()).astype(np.float32)
+        self.slot_base = np.log(slots / slots.sum(1, keepdims=True)).astype(np.float32)
+
+    def inside(self, totals: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Natural log probability of words with these corpus counts, given their cells."""
+        share = np.maximum(totals, 1) / np.maximum(self.cell_tokens[cells], 1)
+        share[cells == 0] = 1.0
+        share[cells == RARE * CLASSES] = 1 / max(self.rare_words, 1.0)
+        return np.log(share)
+
+    def choices(self, cells: np.ndarray, newer: np.ndarray, older: np.ndarray) -> Iterator[Choice]:
+        classes, slots = np.divmod(cells, CLASSES)
+        yield np.arange(len(cells)), self.class_base, _features(newer, older, 0), classes
+        asked = np.flatnonzero(classes > RARE)
+        own = classes[asked]
+        features = _features(newer[asked], older[asked], own)
+        yield asked, self.slot_base[own], features, slots[asked]
+
+    def scores(self, base: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
+        """Log probabilities of all answers but for a constant."""
+        scores = base + self.weights[features[0]]
+        for rows in features[1:]:
+            scores += self.weights[rows]
+        return scores
+
+    def log_probability(
+        self, cells: np.ndarray, newer: np.ndarray, older: np.ndarray
+    ) -> np.ndarray:
+        """Natural log probability of the cell of every token after the two symbols before it."""
+        found = np.zeros(len(cells))
+        for asked, base, features, answers in self.choices(cells, newer, older):
+            scores = self.scores(base, features)
+            found[asked] += scores[np.arange(len(asked)), answers]
+            found[asked] -= np.log(np.exp(scores).sum(1))
+        return found
+
+
+def _sum_by_row(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct rows, how often each occurs and the sum of its values.
+
+    Most rows occur once or twice, so the first values of all rows are added up together, then the
+    second ones, and so on; the few frequent rows that remain are summed one by one.
     """
-    weights = np.zeros((2 * CLASSES + PAIR_FEATURES + 1, CLASSES))
-    contexts = contexts.coalesce(8)
-
-    def gradient(weights: np.ndarray):
-        def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            features = _features()
-            counts = np.zeros((CLASSES**2, CLASSES))
-            for batch in batches:
-                context, label, n = (x.to_numpy() for x in batch.columns)
-                np.add.at(counts, (context, label), n)
-            total = counts.sum(1, keepdims=True)
-            error = counts - total * np.exp(_log_softmax(weights, features))
-            slope = np.zeros_like(weights)
-            for column in features.T:
-                np.add.at(slope, column, error)
-            slope[-1] = error.sum(0)
-            slope = slope.astype(np.float32)
-            yield pa.record_batch([pa.array([slope.tobytes()], pa.binary())], names=["slope"])
-
-        return compute
-
-    squares = np.full(weights.shape, 1e-12)
-    size = contexts.agg(F.sum("n")).first()[0] or 0
-    for step in range(steps if size else 0):
-        parts = contexts.mapInArrow(gradient(weights.astype(np.float32)), "slope binary").collect()
-        slope = sum(np.frombuffer(part[0], np.float32).astype(float) for part in parts) / size
-        slope = slope.reshape(weights.shape)
-        squares += slope**2
-        weights += slope / np.sqrt(squares) * (1.0 if step < 5 else 0.5)
-    return _log_softmax(weights, _features())
+    order = np.argsort(rows)
+    values = values[order]
+    starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+    sizes = np.diff(starts, append=len(rows))
+    sums = values[starts]
+    open_rows, done = np.flatnonzero(sizes > 1), 1
+    while len(open_rows) > 64:
+        sums[open_rows] += values[starts[open_rows] + done]
+        done += 1
+        open_rows = open_rows[sizes[open_rows] > done]
+    for i in open_rows:
+        sums[i] += values[starts[i] + done : starts[i] + sizes[i]].sum(0)
+    return rows[order[starts]], sizes, sums
+
+
+class Learner:
+    """Gradient updates of one task's copy of the weights."""
+
+    def __init__(self, model: Model):
+        self.model = replace(model, weights=model.weights.copy())
+        self.squares = np.full(ROWS, 1.0, np.float32)
+        self.met = np.zeros(ROWS, np.float32)
+
+    def learn(self, cells: np.ndarray, newer: np.ndarray, older: np.ndarray) -> None:
+        weights = self.model.weights
+        for asked, base, features, answers in self.model.choices(cells, newer, older):
+            error = np.exp(self.model.scores(base, features))
+            error /= -error.sum(1, keepdims=True)
+            error[np.arange(len(asked)), answers] += 1
+            for feature in features:
+                rows, sizes, slope = _sum_by_row(error, feature)
+                self.squares[rows] += np.einsum("ij,ij->i", slope, slope)
+                slope *= (LEARNING_RATE / np.sqrt(self.squares[rows]))[:, None]
+                # Within these bounds no sum of weights exceeds what exp can take.
+                weights[rows] = np.clip(weights[rows] + slope, -20, 20)
+                self.met[rows] += sizes
 
 
 BLOCKS = pa.schema(
@@ -162,17 +252,14 @@ class Block:
             decompress(words).split(b"\n"),
         )
 
-    def classes(self) -> np.ndarray:
-        return np.fromiter(map(word_class, self.words), np.int64, len(self.words))
-
-    def contexts(self, classes: np.ndarray) -> np.ndarray:
-        """The context of every token; before a document's first word come end tokens."""
-        own = classes[self.places]
+    def before(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols one and two tokens back; before a document's first word there is 0."""
+        own = symbols[self.places]
         starts = np.cumsum(self.sizes) - self.sizes
         one, two = np.roll(own, 1), np.roll(own, 2)
         one[starts] = two[starts] = 0
         two[starts[self.sizes > 1] + 1] = 0
-        return two * CLASSES + one
+        return one, two
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[dict, Block]]:
@@ -198,20 +285,83 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(CLASSES**3, np.int64)
+def _attach_totals(_: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
+    """The block with the corpus count of each of its words."""
+    totals = np.zeros(len(answers), np.int64)
+    totals[answers.column("place").to_numpy()] = answers.column("total").to_numpy()
+    packed = zstandard.ZstdCompressor(level=3).compress(totals.tobytes())
+    return rows.append_column("totals", pa.array([packed] * len(rows), pa.binary()))
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Block, np.ndarray]]:
     for batch in batches:
         for row, block in _blocks(batch):
-            classes = block.classes()
-            trains = np.repeat(np.array(row["trains"], bool), block.sizes)
-            cells = block.contexts(classes) * CLASSES + classes[block.places]
-            total += np.bincount(cells[trains], minlength=len(total))
-    cells = np.flatnonzero(total)
-    yield pa.record_batch(
-        [pa.array((cells // CLASSES).astype(np.int32)), pa.array((cells % CLASSES).astype(np.int32)),
-         pa.array(total[cells])],
-        names=["context", "class", "n"],
+            totals = zstandard.ZstdDecompressor().decompress(row["totals"])
+            yield row, block, np.frombuffer(totals, np.int64)
+
+
+def _count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tokens in every cell, from the distinct words and their corpus counts."""
+    found = np.zeros(CELLS, np.int64)
+    for batch in batches:
+        words, totals = batch.column(0).to_pylist(), batch.column(1).to_numpy()
+        np.add.at(found, Vocabulary.of(words, totals).cells, totals)
+    cells = np.flatnonzero(found)
+    yield pa.record_batch([pa.array(cells), pa.array(found[cells])], names=["cell", "n"])
+
+
+def train(blocks: DataFrame, model: Model, tasks: int) -> Model:
+    """The model after one pass of ``tasks`` learners over the training documents of ``blocks``.
+
+    A row's change is the mean of the learners' changes, weighted by how often each met the row.
+    """
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner = Learner(model)
+        for row, block, totals in _counted(batches):
+            known = Vocabulary.of(block.words, totals)
+            newer, older = block.before(known.symbols)
+            chosen = np.flatnonzero(np.repeat(np.array(row["trains"], bool), block.sizes))
+            for start in range(0, len(chosen), STEP_TOKENS):
+                part = chosen[start : start + STEP_TOKENS]
+                learner.learn(known.cells[block.places[part]], newer[part], older[part])
+        change = learner.model.weights - model.weights
+        for start in range(0, ROWS, SLICE):
+            part = slice(start, start + SLICE)
+            if learner.met[part].any():
+                yield pa.record_batch(
+                    [pa.array([start], pa.int32()),
+                     pa.array([change[part].astype(np.float16).tobytes()], pa.binary()),
+                     pa.array([learner.met[part].tobytes()], pa.binary())],
+                    names=["start", "change", "met"],
+                )
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, list[np.ndarray]] = {}
+        for batch in batches:
+            for start, change, met in zip(*(x.to_pylist() for x in batch.columns)):
+                weight = np.frombuffer(met, np.float32)[:, None].astype(float)
+                change = np.frombuffer(change, np.float16).reshape(SLICE, CLASSES) * weight
+                total = sums.setdefault(start, [np.zeros_like(change), np.zeros_like(weight)])
+                total[0] += change
+                total[1] += weight
+        for start, (change, weight) in sums.items():
+            mean = (change / np.maximum(weight, 1)).astype(np.float32)
+            yield pa.record_batch(
+                [pa.array([start], pa.int32()), pa.array([mean.tobytes()], pa.binary())],
+                names=["start", "change"],
+            )
+
+    changes = (
+        blocks.coalesce(tasks)
+        .mapInArrow(tidy(learn), "start int, change binary, met binary")
+        .repartition("start")
+        .mapInArrow(average, "start int, change binary")
     )
+    weights = model.weights.copy()
+    for start, change in changes.collect():  # The whole weight table, whatever the corpus.
+        weights[start : start + SLICE] += np.frombuffer(change, np.float32).reshape(SLICE, CLASSES)
+    return replace(model, weights=weights)
 
 
 SCORES = pa.schema(
@@ -228,8 +378,7 @@ def score_corpus(
 
     Returns ``doc_id``, ``n_tokens`` with the end token, ``n_known`` (tokens that occur in
     training), ``train_tokens``, ``base_score`` (log10 probability under add-one word counts) and
-    ``score`` (log10 probability under the model). Both treat all unseen words (of a class) as
-    one. A null or empty text has the end token only; without training documents every token is
+    ``score`` (log10 probability under the model). A null or empty text has the end token only; without training documents every token is
     unseen. Repeated rows are counted and scored as often as they occur.
     """
     spark = documents.sparkSession
@@ -253,63 +402,48 @@ def score_corpus(
         "counts",
     )
 
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(CLASSES, np.int64)
-        for batch in batches:
-            found = np.fromiter(map(word_class, batch.column(0).to_pylist()), np.int64)
-            seen += np.bincount(found, minlength=CLASSES)
-        yield pa.record_batch(
-            [pa.array(np.arange(CLASSES, dtype=np.int32)), pa.array(seen)], names=["class", "n"]
-        )
-
-    known = counts.where("first and total > 0").select("word")
-    sizes = known.mapInArrow(classify, "class int, n long").groupBy("class").agg(F.sum("n"))
-    # A task adds up the contexts of many blocks, so that few rows are shuffled.
-    tasks = max(2 * spark.sparkContext.defaultParallelism, blocks.count() // 64)
-    contexts = materialize(
-        blocks.coalesce(tasks).mapInArrow(_count_contexts, "context int, class int, n long")
-        .groupBy("context", "class")
-        .agg(F.sum("n").alias("n")),
-        "contexts",
+    blocks = materialize(
+        blocks.groupBy("block")
+        .cogroup(counts.select("block", "place", "total").groupBy("block"))
+        .applyInArrow(_attach_totals, BLOCKS_DDL + ", totals binary"),
+        "counted_blocks",
     )
-    class_words, class_tokens = np.zeros(CLASSES), np.zeros(CLASSES)
-    for label, n in sizes.collect():
-        class_words[label] = n
-    for label, n in contexts.groupBy("class").agg(F.sum("n")).collect():
-        class_tokens[label] = n
-    n_tokens, n_words = int(class_tokens.sum()), int(class_words.sum())
-    class_log10 = (train_classes(contexts) / np.log(10)).astype(np.float32)
-    unseen = np.log10((DISCOUNT * class_words + 1) / (class_tokens + 1))
-
-    def score(_: tuple, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        parts = []
-        totals = np.zeros(len(answers), np.int64)
-        totals[answers.column("place").to_numpy()] = answers.column("total").to_numpy()
-        for batch in rows.to_batches():
-            for row, block in _blocks(batch):
-                classes = block.classes()
-                base = np.log10((totals + 1) / (n_tokens + n_words + 1))
-                inside = np.where(
-                    totals > 0,
-                    np.log10(np.maximum(totals - DISCOUNT, 0.1) / (class_tokens[classes] + 1)),
-                    unseen[classes],
-                )
-                places = block.places
-                model = inside[places] + class_log10[block.contexts(classes), classes[places]]
-                starts = np.cumsum(block.sizes) - block.sizes
-                parts.append(
-                    pa.table(
-                        [pa.array(row["doc_ids"], pa.int64()), pa.array(block.sizes),
-                         pa.array(np.add.reduceat((totals > 0)[places].astype(np.int64), starts)),
-                         pa.array(np.add.reduceat(base[places], starts)),
-                         pa.array(np.add.reduceat(model, starts))],
-                        schema=SCORES,
-                    )
+    known = counts.where("first and total > 0").select("word", "total")
+    once, twice, n_words = known.agg(
+        F.count_if(F.expr("total = 1")), F.count_if(F.expr("total = 2")), F.count("*")
+    ).first()
+    cell_tokens = np.zeros(CELLS)
+    counted = known.mapInArrow(_count_cells, "cell long, n long").groupBy("cell")
+    for cell, n in counted.agg(F.sum("n")).collect():
+        cell_tokens[cell] = n
+    n_tokens = int(cell_tokens.sum())
+    weights = np.zeros((ROWS, CLASSES), np.float32)
+    model = Model(weights, cell_tokens, once + unseen_words(once, twice))
+    if n_tokens:
+        # A learner reads many blocks, so that few copies of the weights are shuffled.
+        tasks = max(2 * spark.sparkContext.defaultParallelism, blocks.count() // 64)
+        model = train(blocks, model, tasks)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, block, totals in _counted(batches):
+            known = Vocabulary.of(block.words, totals)
+            newer, older = block.before(known.symbols)
+            places = block.places
+            scores = model.inside(totals, known.cells)[places]
+            for start in range(0, len(places), STEP_TOKENS):
+                part = slice(start, start + STEP_TOKENS)
+                scores[part] += model.log_probability(
+                    known.cells[places[part]], newer[part], older[part]
                 )
-        return pa.concat_tables(parts) if parts else SCORES.empty_table()
+            base = np.log10((totals + 1) / (n_tokens + n_words + 1))
+            starts = np.cumsum(block.sizes) - block.sizes
+            yield pa.record_batch(
+                [pa.array(row["doc_ids"], pa.int64()), pa.array(block.sizes),
+                 pa.array(np.add.reduceat((totals > 0)[places].astype(np.int64), starts)),
+                 pa.array(np.add.reduceat(base[places], starts)),
+                 pa.array(np.add.reduceat(scores, starts) / np.log(10))],
+                schema=SCORES,
+            )
 
-    answers = counts.select("block", "place", "total")
-    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        score, SCORES_DDL
-    )
+    scored = blocks.mapInArrow(tidy(score), SCORES_DDL)
     return scored.withColumn("train_tokens", F.lit(n_tokens).cast("long"))

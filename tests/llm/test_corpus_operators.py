@@ -274,7 +274,7 @@ def test_a_common_passage_is_removed_alike_in_shares(spark, monkeypatch):
     assert sum(passage[200:300] in r["text"] for r in whole) == 1
 
 
-def test_language_model_counts_are_exact_and_word_order_helps(spark, documents, empty, rows):
+def test_language_model_counts_are_exact(spark, documents, empty, rows):
     held = {r[0] for r in rows if r[0] % 4 == 1}
     texts = {r[0]: language_model.tokens(r[1]) for r in rows}
     counts = Counter(x for i in texts if i not in held for x in texts[i])
@@ -287,17 +287,73 @@ def test_language_model_counts_are_exact_and_word_order_helps(spark, documents,
         assert row["base_score"] == pytest.approx(base)
         assert (row["n_tokens"], row["train_tokens"]) == (len(text), total)
         assert row["n_known"] == sum(counts[x] > 0 for x in text)
-    outside = [r for r in found if r["doc_id"] in held]
-    assert sum(r["score"] for r in outside) > sum(r["base_score"] for r in outside)
+        assert -1000 * len(text) < row["score"] < 0
     assert language_model.score_corpus(empty, F.lit(True)).count() == 0
     assert language_model.score_corpus(documents, F.lit(False)).count() == len(rows)
 
 
-def test_class_probabilities_sum_to_one(spark):
-    contexts = spark.createDataFrame([(3, 5, 9), (3, 6, 1), (130, 5, 2)], "context int, class int, n long")
-    table = language_model.train_classes(contexts)
-    assert np.allclose(np.exp(table).sum(1), 1)
-    assert table[3].argmax() == 5
+def test_word_probabilities_sum_to_one_and_follow_the_words_before():
+    rng = random.Random(3)
+    follows = {w: prose(rng, 1) for w in prose(rng, 300).split(" ")}  # Each word has one successor.
+    text = " ".join(f"{w} {follows[w]}" for w in rng.choices(list(follows), k=20_000))
+    split = language_model.tokens(text + " seldom")
+    counts = Counter(split)
+    words, totals = list(counts), np.array(list(counts.values()))
+    known = language_model.Vocabulary.of(words, totals)
+    cell_tokens = np.zeros(language_model.CELLS)
+    np.add.at(cell_tokens, known.cells, totals)
+    weights = np.zeros((language_model.ROWS, language_model.CLASSES), np.float32)
+    once = sum(totals == 1) - 1  # The end token has a class of its own.
+    unseen = 7
+    learner = language_model.Learner(language_model.Model(weights, cell_tokens, once + unseen))
+    places = np.array([words.index(w) for w in split])
+    newer, older = np.roll(known.symbols[places], 1), np.roll(known.symbols[places], 2)
+    for start in range(0, len(places), 1000):
+        part = slice(start, start + 1000)
+        learner.learn(known.cells[places[part]], newer[part], older[part])
+
+    def chances(before: str) -> np.ndarray:
+        """The probability of every known word, then that of an unseen one."""
+        symbol = known.symbols[words.index(before.encode())]
+        cells = np.append(known.cells, language_model.RARE * language_model.CLASSES)
+        symbols = np.full(len(cells), symbol, np.uint64)
+        inside = learner.model.inside(np.append(totals, 0), cells)
+        return np.exp(inside + learner.model.log_probability(cells, symbols, symbols))
+
+    sharper = 0
+    for before in list(follows)[:20]:
+        found = chances(before)
+        # Slots that hold no word keep a sliver.
+        assert 0.95 < found[:-1].sum() + unseen * found[-1] <= 1.0001
+        place = words.index(follows[before].encode())
+        sharper += found[place] > 5 * totals[place] / len(split)
+    assert sharper >= 18
+
+
+def test_word_order_helps_on_texts_not_trained_on(spark):
+    rng = random.Random(8)
+    follows = {w: prose(rng, 2).split(" ") for w in prose(rng, 200).split(" ")}
+    texts = []
+    for i in range(120):
+        starts = rng.choices(list(follows), k=150)
+        texts.append((i, " ".join(f"{w} {rng.choice(follows[w])}" for w in starts)))
+    shuffled = [(1000 + i, " ".join(rng.sample(text.split(), 300))) for i, text in texts[::4]]
+    table = spark.createDataFrame(texts + shuffled, "doc_id long, text string").repartition(2)
+    trains = (F.col("doc_id") % 4 != 0) & (F.col("doc_id") < 1000)
+    found = {r["doc_id"]: r for r in language_model.score_corpus(table, trains).collect()}
+    for i, _ in texts[::4]:
+        assert found[i]["score"] > found[i]["base_score"]
+        assert found[i]["score"] > found[1000 + i]["score"]
+
+
+def test_gradients_are_summed_by_row():
+    rng = np.random.default_rng(4)
+    rows = np.concatenate([rng.integers(0, 900, 2000), np.full(700, 5)])
+    values = rng.random((len(rows), 3))
+    found, sizes, sums = language_model._sum_by_row(values, rows)
+    for row, size, total in zip(found, sizes, sums):
+        assert size == (rows == row).sum() and np.allclose(total, values[rows == row].sum(0))
+    assert sizes.sum() == len(rows)
 
 
 def test_winnowing_picks_the_rightmost_smallest_hash(spark, documents, rows):
