@@ -2,11 +2,13 @@
 
 The probability of a word is that of its class given the words before it, times that of its slot
 among the class's slots given the class and those words, times its share of the slot's tokens. A
-word's class follows from its ending and its slot from a hash. Both choices are softmaxes over the
+word's class follows from its ending and its slot from a hash. The choices are softmaxes over the
 same hashed features: the word before (a bigram), the word two back (a skip), and both together (a
-trigram). Words that training holds once, or never, form a class of their own. It is shared out
-evenly among those seen once and an estimate of how many words are still unseen, so that the
-probabilities of all words add up to one.
+trigram). The class is chosen in two steps, which keeps every softmax small.
+
+Words that training holds once, or never, form a class of their own. It is shared out evenly among
+those seen once and an estimate of how many words are still unseen, so that the probabilities of all
+words add up to one.
 
 Training passes over all training documents. Every task updates its own copy of the weights from
 its share of the documents, and the copies are averaged, each row by how often a task met it.
@@ -32,15 +34,16 @@ from pyspark.sql import functions as F
 from panelstats.llm.runtime import ship_package, tidy
 from panelstats.session import materialize
 
-# Classes of words, and slots within each class.
-CLASSES = 64
-CELLS = CLASSES * CLASSES
+# Answers of one softmax. Two of them choose a word's class, a third its slot in the class.
+WIDTH = 16
+CLASSES = WIDTH * WIDTH
+CELLS = CLASSES * WIDTH
 # The class of words that training holds at most once; class 0 holds the end token alone.
 RARE = 1
 # Rows of the weight table that hashed features share.
-ROWS = 1 << 15
+ROWS = 1 << 17
 # Weight rows that are averaged together.
-SLICE = 1 << 10
+SLICE = 1 << 12
 # A word counts as itself in a feature from this many occurrences, below that as its ending.
 CONTEXT_MIN = 4
 # Characters of text in one block.
@@ -63,7 +66,7 @@ def tokens(text: str | None) -> list[bytes]:
 class Vocabulary:
     """What the model knows of a list of words and their corpus counts."""
 
-    cells: np.ndarray  # class * CLASSES + slot
+    cells: np.ndarray  # class * WIDTH + slot
     symbols: np.ndarray  # what stands for the word in a feature
 
     @classmethod
@@ -71,20 +74,21 @@ class Vocabulary:
         n = len(words)
         ending = np.fromiter((zlib.crc32(w.rstrip(_MARKS)[-2:]) for w in words), np.uint64, n)
         whole = np.fromiter(map(zlib.crc32, words), np.uint64, n)
-        cells = (2 + ending % (CLASSES - 2)) * CLASSES + whole % CLASSES
-        cells[totals < 2] = RARE * CLASSES
+        cells = (2 + ending % (CLASSES - 2)) * WIDTH + whole % WIDTH
+        cells[totals < 2] = RARE * WIDTH
         cells[np.fromiter((w == END for w in words), bool, n)] = 0
-        return cls(cells.astype(np.int64), np.where(totals < CONTEXT_MIN, ending + (1 << 32), whole))
+        symbols = np.where(totals < CONTEXT_MIN, ending + (1 << 32), whole)
+        return cls(cells.astype(np.int64), symbols)
 
 
-def _hashed(symbols: np.ndarray, salt: int | np.ndarray) -> np.ndarray:
+def _hashed(symbols: np.ndarray, salt: np.ndarray) -> np.ndarray:
     """Weight rows of ``symbols``; other salts give other rows."""
     mixed = (symbols + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     mixed ^= (mixed >> np.uint64(29)) + np.asarray(salt, np.uint64) * np.uint64(0xBF58476D1CE4E5B9)
     return (mixed * np.uint64(0x94D049BB133111EB) >> np.uint64(40)).astype(np.int64) % ROWS
 
 
-def _features(newer: np.ndarray, older: np.ndarray, question: int | np.ndarray) -> list[np.ndarray]:
+def _features(newer: np.ndarray, older: np.ndarray, question: np.ndarray) -> list[np.ndarray]:
     """Weight rows of the bigram, skip and trigram features for one question's softmax."""
     both = newer * np.uint64(0xD6E8FEB86659FD93) + older
     return [_hashed(x, 3 * question + i) for i, x in enumerate((newer, older, both))]
@@ -95,7 +99,7 @@ def unseen_words(once: int, twice: int) -> float:
     return once * (once - 1) / (2 * (twice + 1))
 
 
-# One of the two softmaxes behind a token: which tokens it is asked for, the log shares of its
+# One of the softmaxes behind a token: which tokens it is asked for, the log shares of its
 # answers without any context, the features' weight rows, and the right answers.
 Choice = tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]
 
@@ -104,37 +108,38 @@ Choice = tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]
 class Model:
     """The weights of the features and what was counted over the whole training corpus."""
 
-    weights: np.ndarray  # [ROWS, CLASSES]
+    weights: np.ndarray  # [ROWS, WIDTH]
     cell_tokens: np.ndarray  # training tokens of each cell
     rare_words: float  # words seen once or not at all, known and estimated
 
     def __post_init__(self) -> None:
-        slots = self.cell_tokens.reshape(CLASSES, CLASSES) + 0.01
-        classes = slots.sum(1) + 1
-        self.class_base = np.log(classes / classes.sum()).astype(np.float32)
-        self.slot_base = np.log(slots / slots.sum(1, keepdims=True)).astype(np.float32)
+        sizes = self.cell_tokens.reshape(CLASSES, WIDTH) + 0.01
+        self.bases = []
+        while len(sizes):
+            shares = sizes / sizes.sum(1, keepdims=True)
+            self.bases.insert(0, np.log(shares).astype(np.float32))
+            # A class without words keeps a chance.
+            sizes = (sizes.sum(1) + 1).reshape(-1, WIDTH) if len(sizes) > 1 else sizes[:0]
 
     def inside(self, totals: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """Natural log probability of words with these corpus counts, given their cells."""
         share = np.maximum(totals, 1) / np.maximum(self.cell_tokens[cells], 1)
         share[cells == 0] = 1.0
-        share[cells == RARE * CLASSES] = 1 / max(self.rare_words, 1.0)
+        share[cells == RARE * WIDTH] = 1 / max(self.rare_words, 1.0)
         return np.log(share)
 
     def choices(self, cells: np.ndarray, newer: np.ndarray, older: np.ndarray) -> Iterator[Choice]:
-        classes, slots = np.divmod(cells, CLASSES)
-        yield np.arange(len(cells)), self.class_base, _features(newer, older, 0), classes
-        asked = np.flatnonzero(classes > RARE)
-        own = classes[asked]
-        features = _features(newer[asked], older[asked], own)
-        yield asked, self.slot_base[own], features, slots[asked]
+        asked = np.arange(len(cells))
+        for base, below in zip(self.bases, (CLASSES, WIDTH, 1)):
+            if below == 1:  # The first classes have a single slot.
+                asked = np.flatnonzero(cells >= (RARE + 1) * WIDTH)
+            chosen, answers = np.divmod(cells[asked] // below, WIDTH)
+            question = chosen + CLASSES * (below == 1) + CELLS * (below == CLASSES)
+            yield asked, base[chosen], _features(newer[asked], older[asked], question), answers
 
     def scores(self, base: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
         """Log probabilities of all answers but for a constant."""
-        scores = base + self.weights[features[0]]
-        for rows in features[1:]:
-            scores += self.weights[rows]
-        return scores
+        return base + sum(self.weights.take(rows, 0) for rows in features)
 
     def log_probability(
         self, cells: np.ndarray, newer: np.ndarray, older: np.ndarray
@@ -144,31 +149,10 @@ class Model:
         for asked, base, features, answers in self.choices(cells, newer, older):
             scores = self.scores(base, features)
             found[asked] += scores[np.arange(len(asked)), answers]
-            found[asked] -= np.log(np.exp(scores).sum(1))
+            found[asked] -= np.log(np.exp(scores) @ np.ones(WIDTH, np.float32))
         return found
 
 
-def _sum_by_row(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct rows, how often each occurs and the sum of its values.
-
-    Most rows occur once or twice, so the first values of all rows are added up together, then the
-    second ones, and so on; the few frequent rows that remain are summed one by one.
-    """
-    order = np.argsort(rows)
-    values = values[order]
-    starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-    sizes = np.diff(starts, append=len(rows))
-    sums = values[starts]
-    open_rows, done = np.flatnonzero(sizes > 1), 1
-    while len(open_rows) > 64:
-        sums[open_rows] += values[starts[open_rows] + done]
-        done += 1
-        open_rows = open_rows[sizes[open_rows] > done]
-    for i in open_rows:
-        sums[i] += values[starts[i] + done : starts[i] + sizes[i]].sum(0)
-    return rows[order[starts]], sizes, sums
-
-
 class Learner:
     """Gradient updates of one task's copy of the weights."""
 
@@ -176,20 +160,26 @@ class Learner:
         self.model = replace(model, weights=model.weights.copy())
         self.squares = np.full(ROWS, 1.0, np.float32)
         self.met = np.zeros(ROWS, np.float32)
+        self.slopes = np.zeros(ROWS * WIDTH, np.float32)
 
     def learn(self, cells: np.ndarray, newer: np.ndarray, older: np.ndarray) -> None:
         weights = self.model.weights
         for asked, base, features, answers in self.model.choices(cells, newer, older):
             error = np.exp(self.model.scores(base, features))
-            error /= -error.sum(1, keepdims=True)
+            error /= -(error @ np.ones((WIDTH, 1), np.float32))
             error[np.arange(len(asked)), answers] += 1
-            for feature in features:
-                rows, sizes, slope = _sum_by_row(error, feature)
-                self.squares[rows] += np.einsum("ij,ij->i", slope, slope)
-                slope *= (LEARNING_RATE / np.sqrt(self.squares[rows]))[:, None]
+            for rows in features:
+                np.add.at(self.met, rows, np.float32(1))
+                places = (rows[:, None] * WIDTH + np.arange(WIDTH)).ravel()
+                np.add.at(self.slopes, places, error.ravel())
+                # A row that occurs again gets the same sums, and the same values, again.
+                slope = self.slopes.reshape(ROWS, WIDTH).take(rows, 0)
+                self.slopes.reshape(ROWS, WIDTH)[rows] = 0
+                squares = self.squares[rows] + np.einsum("ij,ij->i", slope, slope)
+                self.squares[rows] = squares
+                slope *= (LEARNING_RATE / np.sqrt(squares))[:, None]
                 # Within these bounds no sum of weights exceeds what exp can take.
-                weights[rows] = np.clip(weights[rows] + slope, -20, 20)
-                self.met[rows] += sizes
+                weights[rows] = np.clip(weights.take(rows, 0) + slope, -20, 20)
 
 
 BLOCKS = pa.schema(
@@ -341,7 +331,7 @@ def train(blocks: DataFrame, model: Model, tasks: int) -> Model:
         for batch in batches:
             for start, change, met in zip(*(x.to_pylist() for x in batch.columns)):
                 weight = np.frombuffer(met, np.float32)[:, None].astype(float)
-                change = np.frombuffer(change, np.float16).reshape(SLICE, CLASSES) * weight
+                change = np.frombuffer(change, np.float16).reshape(SLICE, WIDTH) * weight
                 total = sums.setdefault(start, [np.zeros_like(change), np.zeros_like(weight)])
                 total[0] += change
                 total[1] += weight
@@ -360,7 +350,7 @@ def train(blocks: DataFrame, model: Model, tasks: int) -> Model:
     )
     weights = model.weights.copy()
     for start, change in changes.collect():  # The whole weight table, whatever the corpus.
-        weights[start : start + SLICE] += np.frombuffer(change, np.float32).reshape(SLICE, CLASSES)
+        weights[start : start + SLICE] += np.frombuffer(change, np.float32).reshape(SLICE, WIDTH)
     return replace(model, weights=weights)
 
 
@@ -378,8 +368,9 @@ def score_corpus(
 
     Returns ``doc_id``, ``n_tokens`` with the end token, ``n_known`` (tokens that occur in
     training), ``train_tokens``, ``base_score`` (log10 probability under add-one word counts) and
-    ``score`` (log10 probability under the model). A null or empty text has the end token only; without training documents every token is
-    unseen. Repeated rows are counted and scored as often as they occur.
+    ``score`` (log10 probability under the model). A null or empty text has the
+    end token only; without training documents every token is unseen. Repeated rows are counted and
+    scored as often as they occur.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -417,7 +408,7 @@ def score_corpus(
     for cell, n in counted.agg(F.sum("n")).collect():
         cell_tokens[cell] = n
     n_tokens = int(cell_tokens.sum())
-    weights = np.zeros((ROWS, CLASSES), np.float32)
+    weights = np.zeros((ROWS, WIDTH), np.float32)
     model = Model(weights, cell_tokens, once + unseen_words(once, twice))
     if n_tokens:
         # A learner reads many blocks, so that few copies of the weights are shuffled.

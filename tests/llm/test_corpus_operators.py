@@ -302,7 +302,7 @@ def test_word_probabilities_sum_to_one_and_follow_the_words_before():
     known = language_model.Vocabulary.of(words, totals)
     cell_tokens = np.zeros(language_model.CELLS)
     np.add.at(cell_tokens, known.cells, totals)
-    weights = np.zeros((language_model.ROWS, language_model.CLASSES), np.float32)
+    weights = np.zeros((language_model.ROWS, language_model.WIDTH), np.float32)
     once = sum(totals == 1) - 1  # The end token has a class of its own.
     unseen = 7
     learner = language_model.Learner(language_model.Model(weights, cell_tokens, once + unseen))
@@ -315,7 +315,7 @@ def test_word_probabilities_sum_to_one_and_follow_the_words_before():
     def chances(before: str) -> np.ndarray:
         """The probability of every known word, then that of an unseen one."""
         symbol = known.symbols[words.index(before.encode())]
-        cells = np.append(known.cells, language_model.RARE * language_model.CLASSES)
+        cells = np.append(known.cells, language_model.RARE * language_model.WIDTH)
         symbols = np.full(len(cells), symbol, np.uint64)
         inside = learner.model.inside(np.append(totals, 0), cells)
         return np.exp(inside + learner.model.log_probability(cells, symbols, symbols))
@@ -346,16 +346,6 @@ def test_word_order_helps_on_texts_not_trained_on(spark):
         assert found[i]["score"] > found[1000 + i]["score"]
 
 
-def test_gradients_are_summed_by_row():
-    rng = np.random.default_rng(4)
-    rows = np.concatenate([rng.integers(0, 900, 2000), np.full(700, 5)])
-    values = rng.random((len(rows), 3))
-    found, sizes, sums = language_model._sum_by_row(values, rows)
-    for row, size, total in zip(found, sizes, sums):
-        assert size == (rows == row).sum() and np.allclose(total, values[rows == row].sum(0))
-    assert sizes.sum() == len(rows)
-
-
 def test_winnowing_picks_the_rightmost_smallest_hash(spark, documents, rows):
     marked = documents.select("doc_id", fingerprints.winnow(F.col("text"), 3, 4).alias("m"))
     marked = marked.select("doc_id", fingerprints.mark_positions(F.col("m")).alias("places"),
