@@ -13,21 +13,24 @@ fitted model can be saved and used to score new rows on any cluster.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import (
-    LinearRegression,
-    LinearRegressionModel,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
+from pyspark.ml.feature import (
+    Bucketizer,
+    OneHotEncoder,
+    OneHotEncoderModel,
+    SQLTransformer,
+    VectorAssembler,
 )
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .forest import ForestModel, grow_forest
 from .moments import Moments
 
 
@@ -321,6 +324,16 @@ def order_encoder_sql(orders: list, global_mean: float, predictors: Sequence[str
     return f"SELECT *, {', '.join(cols)} FROM __THIS__"
 
 
+def interval_starts(rows: DataFrame, column: str, most: int) -> list[float]:
+    """Where the intervals of a number begin, apart from the first: halfway between its values or,
+    if it has more than ``most``, at quantiles."""
+    values = rows.select(F.col(column).cast("double")).distinct().limit(most + 1).collect()
+    if len(values) <= most:
+        values = sorted(v for (v,) in values)
+        return [(a + b) / 2 for a, b in zip(values, values[1:])]
+    return sorted(set(rows.approxQuantile(column, [i / most for i in range(1, most)], 0.001)))
+
+
 def fit_forest(
     train: DataFrame,
     label: str,
@@ -336,57 +349,42 @@ def fit_forest(
 ) -> tuple[FittedModel, DataFrame]:
     """Regression forest on numeric predictors and target-ordered categories.
 
-    While trees grow, every training row carries a few bytes for each of them. So the forest is
-    grown ``trees_per_fit`` trees at a time, with a seed of its own for each part, and the
-    prediction is the mean over all trees. The rows are encoded once for all parts and kept, in
-    their order, since the trees depend on it.
+    Numbers are cut into as many intervals as the largest category has levels, 32 at least. The
+    forest has parts of up to ``trees_per_fit`` trees with a seed of their own, and the prediction
+    is the mean over all trees. See :mod:`.forest`.
 
     Returns the model and the order table it used."""
     orders_df = target_order(train, categorical, label)
     orders = orders_df.collect()
     global_mean = train.agg(F.avg(label)).first()[0]
-    cols = [f"_o_{c}" if c in categorical else f"_n_{c}" for c in feature_order]
+    cols = [f"_o_{c}" if c in categorical else f"_b_{c}" for c in feature_order]
     num_sql = ", ".join(f"coalesce(CAST({c} AS DOUBLE), 0D) AS `_n_{c}`" for c in numeric)
     present = " AND ".join(f"{c} IS NOT NULL" for c in numeric) or "TRUE"
     most_levels = max([sum(1 for r in orders if r["predictor"] == c) for c in categorical] or [0])
+    complete = train.dropna(subset=[label, *numeric])
+    starts = [interval_starts(complete, c, max(32, most_levels)) for c in numeric]
     fits = -(-num_trees // trees_per_fit)
     sizes = [num_trees // fits + (i < num_trees % fits) for i in range(fits)]
-    forests = [
-        RandomForestRegressor(
-            featuresCol="_features",
-            labelCol=label,
-            predictionCol=f"_forest_{i}",
-            numTrees=size,
-            featureSubsetStrategy=str(features_per_split),
-            maxDepth=max_depth,
-            maxBins=max(32, most_levels),
-            seed=seed + i,
-            maxMemoryInMB=1024,
-            cacheNodeIds=True,
-        )
-        for i, size in enumerate(sizes)
-    ]
-    total = " + ".join(f"{size} * `_forest_{i}`" for i, size in enumerate(sizes))
-    helpers = [
-        "_seen",
-        *[f"_o_{c}" for c in categorical],
-        *[f"_n_{c}" for c in numeric],
-        *[f"_forest_{i}" for i in range(fits)],
-    ]
     encoders = [
         SQLTransformer(statement=order_encoder_sql(orders, global_mean, categorical)),
         SQLTransformer(statement=f"SELECT *, {num_sql}, {present} AS `_seen` FROM __THIS__"),
-        VectorAssembler(inputCols=cols, outputCol="_features"),
+        # A number without variation has one interval, cut anywhere.
+        Bucketizer(
+            splitsArray=[[-math.inf, *(x or [0.0]), math.inf] for x in starts],
+            inputCols=[f"_n_{c}" for c in numeric],
+            outputCols=[f"_b_{c}" for c in numeric],
+            handleInvalid="keep",
+        ),
     ]
-    encoded = PipelineModel(encoders).transform(train.dropna(subset=[label, *numeric]))
-    encoded = encoded.select(label, "_features").persist()
+    encoded = PipelineModel(encoders).transform(complete)
+    forest = ForestModel(inputCols=cols, outputCol="_features", sizes=sizes)
+    forest.trees = grow_forest(encoded, label, cols, sizes, features_per_split, max_depth, seed)
+    helpers = ["_seen", *cols, *[f"_n_{c}" for c in numeric]]
     finish = [
-        SQLTransformer(statement=f"SELECT *, ({total}) / {num_trees} AS `_raw_pred` FROM __THIS__"),
+        SQLTransformer(statement="SELECT *, element_at(`_features`, -1) AS `_raw_pred` FROM __THIS__"),
         _finish_stage(prediction_col, helpers),
     ]
-    grown = [forest.fit(encoded) for forest in forests]
-    encoded.unpersist()
-    return FittedModel(PipelineModel([*encoders, *grown, *finish]), prediction_col), orders_df
+    return FittedModel(PipelineModel([*encoders, forest, *finish]), prediction_col), orders_df
 
 
 def predictions_by_size(model: FittedModel, rows: DataFrame) -> tuple[DataFrame, dict[int, str]]:
@@ -395,11 +393,9 @@ def predictions_by_size(model: FittedModel, rows: DataFrame) -> tuple[DataFrame,
     Returns the rows and the prediction column of each number of trees. The sizes share their
     trees, so one forest gives all of them."""
     *stages, _, _ = model.pipeline.stages
-    scored, parts, trees, columns = PipelineModel(stages).transform(rows), None, 0, {}
-    for i, forest in enumerate(x for x in stages if isinstance(x, RandomForestRegressionModel)):
-        share = forest.getNumTrees * F.col(f"_forest_{i}")
-        parts = share if parts is None else parts + share
-        trees += forest.getNumTrees
+    scored, trees, columns = PipelineModel(stages).transform(rows), 0, {}
+    for i, size in enumerate(stages[-1].getOrDefault("sizes")):
+        trees += size
         columns[trees] = f"trees_{trees}"
-        scored = scored.withColumn(columns[trees], parts / trees)
+        scored = scored.withColumn(columns[trees], F.col("_features")[i])
     return scored, columns

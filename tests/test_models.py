@@ -16,6 +16,7 @@ from panelstats.operators.effects import (
     score_combinations,
     sweep_rmse,
 )
+from panelstats.operators.forest import grow_tree, tree_means
 from panelstats.operators.models import fit_forest, fit_numeric_terms, fit_ols, ols_coefficients
 from panelstats.plans import modelling
 
@@ -172,6 +173,31 @@ def test_forest_grown_in_parts_averages_all_trees(spark):
     assert all(whole[i] == pytest.approx((3 * first[i] + 2 * second[i]) / 5) for i in whole)
 
 
+def test_larger_forests_read_the_rows_no_more_often(spark):
+    df, *_ = _ols_data(spark, n=200)
+    context = spark.sparkContext
+
+    def jobs(**settings):
+        group = f"forest {settings}"
+        context.setJobGroup(group, group)
+        fit_forest(df, "y", ["x"], ["g"], ["x", "g"], **settings)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    try:
+        few, many = jobs(num_trees=2, max_depth=2), jobs(num_trees=60, max_depth=8)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert many == few
+
+
+def test_tree_splits_where_the_error_falls_most():
+    codes = np.array([[0, 1, 2, 3], [0, 1, 0, 1]], dtype=np.int32)
+    means = np.array([1.0, 1.0, 5.0, 5.0])
+    tree = grow_tree(codes, np.full(4, 1000), means, 2, 1, np.random.default_rng(1))
+    assert [x.tolist() for x in tree[:2]] == [[0], [1]]
+    assert tree_means(codes, *tree) == pytest.approx(means)
+
+
 def test_panel_split_is_exact_and_models_run(spark, sf001):
     split = modelling.stratified_holdout_split(spark, sf001)
     per = split.groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), F.count_if("is_test").alias("t")).collect()
