@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..llm.runtime import ship_package
+from ..session import materialize
 
 TREES_DDL = "part int, tree int, predictors binary, limits binary, means binary"
 # Trees that one task grows, so that a forest of 500 keeps 50 cores busy.
@@ -38,24 +39,29 @@ def grow_tree(
     """One tree as three arrays: per inner node a predictor and the largest code that goes left,
     level by level, and the mean label per node of the last level.
 
-    ``codes`` has a line per predictor. A node without a useful split sends all rows left."""
+    ``codes`` has a line per predictor. A node without a useful split sends all rows left.
+    The combinations of a node lie side by side, so deep nodes are small enough for the cache."""
     drawn = rng.poisson(rows).astype(float)
     if not drawn.any():
         drawn = rows.astype(float)
-    codes, weights, means = codes[:, drawn > 0], drawn[drawn > 0], means[drawn > 0]
-    sums, place = weights * means, np.arange(codes.shape[1])
-    width, node = int(codes.max()) + 1, np.zeros(codes.shape[1], dtype=np.int64)
+    kept = np.flatnonzero(drawn)
+    inputs = len(codes)
+    codes, weights, sums = padded(codes.T).take(kept, axis=0), drawn[kept], drawn[kept] * means[kept]
+    width, ends = int(codes.max()) + 1, np.array([0, len(kept)])
     predictors, limits = [], []
     for level in range(depth):
         nodes = 1 << level
-        tried = rng.random((nodes, len(codes))).argsort(axis=1)[:, :tries]
+        tried = rng.random((nodes, inputs)).argsort(axis=1)[:, :tries]
         best, predictor, limit = np.full(nodes, 1e-12), tried[:, 0].copy(), np.full(nodes, width)
+        full = np.flatnonzero(np.diff(ends)).tolist()
         for candidate in tried.T:
-            cell = node * width + codes[candidate[node], place]
-            n, total = (
-                np.bincount(cell, x, nodes * width).reshape(nodes, width).cumsum(axis=1)
-                for x in (weights, sums)
-            )
+            n, total = np.zeros((2, nodes, width))
+            for node in full:
+                here = slice(ends[node], ends[node + 1])
+                code = codes[here, candidate[node]].astype(np.intp)
+                n[node] = np.bincount(code, weights[here], width)
+                total[node] = np.bincount(code, sums[here], width)
+            n, total = n.cumsum(axis=1), total.cumsum(axis=1)
             n_right, right = n[:, -1:] - n, total[:, -1:] - total
             with np.errstate(divide="ignore", invalid="ignore"):
                 gain = total**2 / n + right**2 / n_right - total[:, -1:] ** 2 / n[:, -1:]
@@ -66,19 +72,46 @@ def grow_tree(
             best[better], predictor[better], limit[better] = found[better], candidate[better], at[better]
         predictors.append(predictor)
         limits.append(limit)
-        node = 2 * node + (codes[predictor[node], place] > limit[node])
+        middles = ends[1:].copy()
+        for node in full:
+            if limit[node] < width:
+                here = slice(ends[node], ends[node + 1])
+                right = codes[here, predictor[node]] > limit[node]
+                order = np.concatenate([np.flatnonzero(~right), np.flatnonzero(right)])
+                middles[node] -= np.count_nonzero(right)
+                for values in (codes, weights, sums):
+                    values[here] = values[here].take(order, axis=0, mode="clip")
+        ends = np.append(np.column_stack([ends[:-1], middles]), ends[-1])
+    node = np.repeat(np.arange(1 << depth), np.diff(ends))
     n, total = (np.bincount(node, x, 1 << depth) for x in (weights, sums))
     return np.concatenate(predictors), np.concatenate(limits), total / np.maximum(n, 1)
 
 
+def padded(codes: np.ndarray) -> np.ndarray:
+    """``codes`` with lines of a power of two bytes, which are moved in one step."""
+    missing = (1 << (codes.shape[1] - 1).bit_length()) - codes.shape[1]
+    return np.pad(codes, ((0, 0), (0, missing))) if missing else codes
+
+
 def tree_means(codes: np.ndarray, predictors: np.ndarray, limits: np.ndarray, means: np.ndarray):
     """The prediction of one tree for every column of ``codes``."""
-    place, node, first = np.arange(codes.shape[1]), np.zeros(codes.shape[1], dtype=np.int64), 0
-    while first < len(predictors):
-        at = first + node
-        node = 2 * node + (codes[predictors[at], place] > limits[at])
-        first = 2 * first + 1
-    return means[node]
+    flat, first = codes.T.ravel(), np.arange(codes.shape[1]) * len(codes)
+    # Node i has the nodes 2i + 1 and 2i + 2 below it.
+    node = np.zeros(len(first), dtype=np.int64)
+    for _ in range(len(means).bit_length() - 1):
+        code = flat.take(first + predictors.take(node, mode="clip"), mode="clip")
+        right = code > limits.take(node, mode="clip")
+        node = 2 * node + 1 + right
+    return means.take(node - len(predictors))
+
+
+def in_order(codes: np.ndarray) -> np.ndarray:
+    """The places of the lines of ``codes`` when they are sorted, by the last column first."""
+    width = int(codes.max(initial=0)) + 1
+    if width ** codes.shape[1] >= 1 << 63:
+        return np.lexsort(codes.T)
+    # One whole number per line sorts faster than its columns.
+    return (codes @ (width ** np.arange(codes.shape[1], dtype=np.int64))).argsort()
 
 
 def grow_forest(
@@ -91,11 +124,19 @@ def grow_forest(
     ship_package(encoded.sparkSession)
     tries = min(tries, len(inputs))
 
+    sums = encoded.groupBy(*[F.col(c).cast("int").alias(c) for c in inputs]).agg(
+        F.count(F.lit(1)).alias("_rows"), F.avg(label).cast("double").alias("_mean")
+    )
+    sums = materialize(sums, "combinations")
+    largest = sums.agg(F.max(F.greatest(F.lit(0), *inputs))).first()[0] or 0
+    # The smallest type that holds all codes, since every task gets a copy.
+    kind = np.min_scalar_type(largest)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             table = {name: batch.column(name).to_numpy(zero_copy_only=False) for name in batch.schema.names}
-            codes = np.array([table[c] for c in inputs], dtype=np.int32)
-            columns = [codes.T.tobytes(), table["_rows"].tobytes(), table["_mean"].tobytes()]
+            codes = np.column_stack([table[c] for c in inputs]).astype(kind)
+            columns = [codes.tobytes(), table["_rows"].tobytes(), table["_mean"].tobytes()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x], pa.binary()) for x in columns], ["codes", "rows", "means"]
             )
@@ -103,10 +144,10 @@ def grow_forest(
     def grow(key: tuple, table: pa.Table) -> pa.Table:
         part, first = (x.as_py() for x in key)
         joined = {c: b"".join(table[c].to_pylist()) for c in ("codes", "rows", "means")}
-        codes = np.frombuffer(joined["codes"], np.int32).reshape(-1, len(inputs)).T
+        codes = np.frombuffer(joined["codes"], kind).reshape(-1, len(inputs))
         # The draws follow the order of the combinations.
-        order = np.lexsort(codes)
-        codes = np.ascontiguousarray(codes[:, order])
+        order = in_order(codes)
+        codes = codes[order].T
         rows, means = (np.frombuffer(joined[c], t)[order] for c, t in (("rows", np.int64), ("means", float)))
         trees = []
         for tree in range(first, min(first + TREES_PER_TASK, sizes[part])):
@@ -118,13 +159,11 @@ def grow_forest(
         names = ["part", "tree", "predictors", "limits", "means"]
         return pa.table([pa.array(c, k) for c, k in zip(zip(*trees), kinds)], names)
 
-    sums = encoded.groupBy(*[F.col(c).cast("int").alias(c) for c in inputs]).agg(
-        F.count(F.lit(1)).alias("_rows"), F.avg(label).cast("double").alias("_mean")
-    )
     shares = [(i, first) for i, size in enumerate(sizes) for first in range(0, size, TREES_PER_TASK)]
     lines = F.array(*[F.struct(F.lit(i).alias("part"), F.lit(j).alias("first")) for i, j in shares])
     packed = sums.mapInArrow(pack, "codes binary, rows binary, means binary")
-    spread = packed.select("*", F.inline(lines)).repartition(len(shares), "part", "first")
+    # Partitions to spare, so that hashing seldom deals two shares to one task.
+    spread = packed.select("*", F.inline(lines)).repartition(4 * len(shares), "part", "first")
     trees = spread.groupBy("part", "first").applyInArrow(grow, TREES_DDL).collect()
     return sorted(tuple(t) for t in trees)
 
@@ -150,7 +189,7 @@ class ForestModel(Model, HasInputCols, HasOutputCol, MLReadable, MLWritable):
         ]
 
         def predict(*columns: pd.Series) -> pd.Series:
-            codes = np.array([c.to_numpy() for c in columns], dtype=np.int32)
+            codes = np.column_stack([c.to_numpy() for c in columns]).astype(np.int32).T
             total, found = np.zeros(codes.shape[1]), []
             for i, tree in enumerate(trees, start=1):
                 total += tree_means(codes, *tree)

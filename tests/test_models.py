@@ -16,7 +16,7 @@ from panelstats.operators.effects import (
     score_combinations,
     sweep_rmse,
 )
-from panelstats.operators.forest import grow_tree, tree_means
+from panelstats.operators.forest import grow_tree, in_order, tree_means
 from panelstats.operators.models import fit_forest, fit_numeric_terms, fit_ols, ols_coefficients
 from panelstats.plans import modelling
 
@@ -198,6 +198,13 @@ def test_tree_splits_where_the_error_falls_most():
     assert tree_means(codes, *tree) == pytest.approx(means)
 
 
+@pytest.mark.parametrize("levels", [5, 60_000])
+def test_combinations_are_ordered_by_all_their_codes(levels):
+    codes = np.random.default_rng(2).integers(0, levels, (60, 5))
+    codes = np.unique(codes, axis=0).astype(np.min_scalar_type(levels))[::-1]
+    assert in_order(codes).tolist() == np.lexsort(codes.T).tolist()
+
+
 def test_panel_split_is_exact_and_models_run(spark, sf001):
     split = modelling.stratified_holdout_split(spark, sf001)
     per = split.groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), F.count_if("is_test").alias("t")).collect()
