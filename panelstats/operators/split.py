@@ -112,8 +112,11 @@ def stratified_split(
         .where("position = left")
         .collect()
     )
-    is_test = F.lit(False)
+    id_type = df.schema[id_col].dataType
+    last = F.lit(None)
     for r in last_rows:
-        drawn = (key < r["key"]) | ((key == r["key"]) & (F.col(id_col) <= F.lit(r["id"])))
-        is_test = F.when(F.col("stratum") == r["stratum"], drawn).otherwise(is_test)
-    return rows.withColumn("is_test", is_test)
+        here = F.struct(F.lit(r["key"]).alias("key"), F.lit(r["id"]).cast(id_type).alias("id"))
+        last = F.when(F.col("stratum") == r["stratum"], here).otherwise(last)
+    # One comparison, so that each row's key is hashed once.
+    drawn = F.struct(key.alias("key"), F.col(id_col).alias("id")) <= last
+    return rows.withColumn("is_test", F.coalesce(drawn, F.lit(False)))

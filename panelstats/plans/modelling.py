@@ -89,7 +89,11 @@ def split_rows(panel: DataFrame) -> DataFrame:
     """Panel rows with rate_log, stratum and is_test; training and holdout rows are written to
     folders of their own."""
     split = stratified_split(_with_target(panel), "rate", "record_id", HOLDOUT, SEED)
-    return materialize(split, "split", partition_by=["is_test"])
+    folder = scratch_path(panel.sparkSession, "split")
+    # Written one after the other: a single partitioned write would sort all rows first.
+    for name, half in (("false", ~F.col("is_test")), ("true", F.col("is_test"))):
+        materialize(split.where(half).drop("is_test"), "", f"{folder}/is_test={name}")
+    return panel.sparkSession.read.schema(split.schema).parquet(folder)
 
 
 def _split(spark: SparkSession, tables_dir: str, scenario: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import glob
+import os
 
 from pyspark.sql import functions as F
 
 from panelstats.operators import latest
-from panelstats.plans import cleaning
+from panelstats.plans import cleaning, modelling
 from panelstats.session import checkpoint_root
 
 # Made up for these tests.
@@ -53,3 +54,11 @@ def test_larger_tables_are_ranked_in_more_partitions(spark, monkeypatch):
     monkeypatch.setattr(latest, "ROWS_PER_TASK", 10)
     rows = spark.range(1000)
     assert latest.bring_together(rows, ["id"], 1000).rdd.getNumPartitions() == 100
+
+
+def test_both_halves_of_a_split_have_a_folder(spark):
+    panel = spark.createDataFrame([], "record_id long, rate double")
+    split = modelling.split_rows(panel)
+    assert {os.path.basename(os.path.dirname(f)) for f in split.inputFiles()} == {
+        "is_test=false", "is_test=true"
+    }
