@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import ANY_FILE_AGE
-from ..operators.latest import latest_per_key
+from ..operators.latest import bring_together, latest_per_key
 from ..operators.resolve import resolve_column
 from ..operators.validate import with_rule_check
 from ..plans.cleaning import CURRENT_PANEL_COLUMNS
@@ -59,9 +59,9 @@ def process_release_batch(
         checked.where(F.col("reason").isNotNull()).select("record_id", "reason").withColumn(
             "batch_id", F.lit(batch_id)
         ).write.mode("append").parquet(f"{out_dir}/quarantine")
-        winners = latest_per_key(
-            _normalised(checked.where(F.col("reason").isNull())), _CELL, ["released_at", "record_id"]
-        )
+        valid = _normalised(checked.where(F.col("reason").isNull()))
+        together = bring_together(valid, _CELL, checked.count())
+        winners = latest_per_key(together, _CELL, ["released_at", "record_id"])
         winners.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(
             f"{out_dir}/changes"
         )
@@ -99,7 +99,8 @@ def start_incremental_current_panel(
 def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current panel: the latest version per cell over the change log."""
     changes = spark.read.parquet(f"{out_dir}/changes")
-    latest = latest_per_key(changes, _CELL, ["released_at", "record_id"])
+    together = bring_together(changes, _CELL, changes.count())
+    latest = latest_per_key(together, _CELL, ["released_at", "record_id"])
     return latest.select(*CURRENT_PANEL_COLUMNS)
 
 
