@@ -141,8 +141,12 @@ def grow_forest(
                 [pa.array([x], pa.binary()) for x in columns], ["codes", "rows", "means"]
             )
 
-    def grow(key: tuple, table: pa.Table) -> pa.Table:
-        part, first = (x.as_py() for x in key)
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches)
+        part, first = shares[table["share"][0].as_py()]
         joined = {c: b"".join(table[c].to_pylist()) for c in ("codes", "rows", "means")}
         codes = np.frombuffer(joined["codes"], kind).reshape(-1, len(inputs))
         # The draws follow the order of the combinations.
@@ -157,14 +161,14 @@ def grow_forest(
             trees.append((part, tree, *(x.tobytes() for x in arrays)))
         kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
         names = ["part", "tree", "predictors", "limits", "means"]
-        return pa.table([pa.array(c, k) for c, k in zip(zip(*trees), kinds)], names)
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*trees), kinds)], names)
 
     shares = [(i, first) for i, size in enumerate(sizes) for first in range(0, size, TREES_PER_TASK)]
-    lines = F.array(*[F.struct(F.lit(i).alias("part"), F.lit(j).alias("first")) for i, j in shares])
     packed = sums.mapInArrow(pack, "codes binary, rows binary, means binary")
-    # Partitions to spare, so that hashing seldom deals two shares to one task.
-    spread = packed.select("*", F.inline(lines)).repartition(4 * len(shares), "part", "first")
-    trees = spread.groupBy("part", "first").applyInArrow(grow, TREES_DDL).collect()
+    numbers = F.sequence(F.lit(0), F.lit(len(shares) - 1))
+    # One task per share; hashing would deal two shares to some tasks, for which all others wait.
+    spread = packed.select("*", F.explode(numbers).alias("share")).repartitionById(len(shares), "share")
+    trees = spread.mapInArrow(grow, TREES_DDL).collect()
     return sorted(tuple(t) for t in trees)
 
 

@@ -30,6 +30,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .forest import ForestModel, grow_forest
 from .moments import Moments
 
@@ -139,6 +140,9 @@ def build_design(
     drop_determined: bool = True,
 ) -> Design:
     """Collect training levels per category and choose baselines (first level by default)."""
+    # All that follows depends on which levels occur together, so the rows are read once.
+    if categorical:
+        train = materialize(train.select(*categorical).distinct(), "level_combinations")
     levels: dict[str, list[str]] = {}
     for c in categorical:
         rows = train.select(F.col(c).cast("string").alias("v")).where(F.col("v").isNotNull())
