@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from panelstats.operators import latest
-from panelstats.plans import cleaning, modelling
+from panelstats.plans import cleaning, exploration, modelling
 from panelstats.session import checkpoint_root
 
 # Made up for these tests.
@@ -62,3 +62,11 @@ def test_both_halves_of_a_split_have_a_folder(spark):
     assert {os.path.basename(os.path.dirname(f)) for f in split.inputFiles()} == {
         "is_test=false", "is_test=true"
     }
+
+
+def test_distinct_values_are_counted_in_small_rows(spark, tmp_path):
+    _write_tables(spark, str(tmp_path))
+    found = exploration.distinct_counts(spark, str(tmp_path))
+    counts = dict(tuple(r) for r in found.collect())
+    assert (counts["record_id"], counts["country"], counts["hdi"], counts["released_at"]) == (4, 3, 1, 2)
+    assert "Expand [" not in found._jdf.queryExecution().optimizedPlan().toString().split("Aggregate", 2)[-1]
