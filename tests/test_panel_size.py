@@ -70,3 +70,13 @@ def test_distinct_values_are_counted_in_small_rows(spark, tmp_path):
     counts = dict(tuple(r) for r in found.collect())
     assert (counts["record_id"], counts["country"], counts["hdi"], counts["released_at"]) == (4, 3, 1, 2)
     assert "Expand [" not in found._jdf.queryExecution().optimizedPlan().toString().split("Aggregate", 2)[-1]
+
+
+def test_partitions_of_a_ranking_follow_its_rows_whatever_the_session_shuffles_in(spark, monkeypatch):
+    monkeypatch.setattr(latest, "ROWS_PER_TASK", 10)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 300)
+    try:
+        assert latest.bring_together(spark.range(1000), ["id"], 1000).rdd.getNumPartitions() == 100
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
