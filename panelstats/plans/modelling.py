@@ -81,8 +81,10 @@ def top_rate_country(panel: DataFrame) -> DataFrame:
 
 def trimmed_panel(panel: DataFrame) -> DataFrame:
     """The panel without the sparse final year and without the highest-rate country."""
-    drop = top_rate_country(panel)
-    return panel.where(F.col("year") != TRIM_YEAR).join(F.broadcast(drop), "country", "left_anti")
+    kept = panel.where(F.col("year") != TRIM_YEAR)
+    # Looked up once, not again by every job that reads the trimmed rows.
+    top = top_rate_country(panel).where("country is not null").first()
+    return kept.where(~F.col("country").eqNullSafe(top["country"])) if top else kept
 
 
 def split_rows(panel: DataFrame) -> DataFrame:

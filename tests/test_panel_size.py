@@ -80,3 +80,13 @@ def test_partitions_of_a_ranking_follow_its_rows_whatever_the_session_shuffles_i
         assert latest.bring_together(spark.range(1000), ["id"], 1000).rdd.getNumPartitions() == 100
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def test_trimming_looks_up_the_top_country_once(spark):
+    panel = spark.createDataFrame(
+        [("A", 2000, 1, 100), ("B", 2000, 9, 100), ("A", 2016, 1, 100)],
+        "country string, year int, cases long, population long",
+    )
+    trimmed = modelling.trimmed_panel(panel)
+    assert [tuple(r) for r in trimmed.collect()] == [("A", 2000, 1, 100)]
+    assert "Join" not in trimmed._jdf.queryExecution().toString()
