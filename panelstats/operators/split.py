@@ -5,8 +5,8 @@ cut points give at most four strata, the first closed on both sides and the othe
 the right. From a stratum of n rows exactly ceil(p * n) rows are drawn, those with the smallest
 key md5("<seed>:<id>") (ties by id), so the draw depends only on the seed and the row ids.
 
-Scale: quantiles come from counts per distinct value, so a value that half the rows share is one
-row, and the counts are summed range by range. The draw looks for one cut-off key per stratum:
+Scale: approximate quantiles narrow each exact one down to a few thousandths of the rows, and only
+the distinct values among these are counted and ranked. The draw looks for one cut-off key per stratum:
 rows are counted per (stratum, 16-bit hash bucket), and only the rows of the bucket in which the
 cut-off lies are ranked. One projection then marks every row.
 """
@@ -15,13 +15,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize
-
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
+# Approximate quantiles are right to one part in this many.
+ACCURACY = 2000
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float] = QUARTILES) -> list[float]:
@@ -29,35 +31,32 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float] = QUARTILES)
 
     An empty column has no quantiles and gives an empty list."""
     values = df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
-    # Written, since the ranges are drawn from a sample and must stay the same for both passes.
-    counts = materialize(
-        values.groupBy("x")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .repartitionByRange("x")
-        .withColumn("part", F.spark_partition_id()),
-        "value_counts",
-    )
-    # One row per partition.
-    parts = counts.groupBy("part").agg(F.min("x").alias("first"), F.sum("n").alias("n")).collect()
-    total, before = 0, {}
-    for part in sorted(parts, key=lambda r: r["first"]):
-        before[part["part"]] = total
-        total += part["n"]
+    total = values.count()
     if not total:
         return []
     places = [(total - 1) * p for p in probs]
     ranks = sorted({r for h in places for r in (math.floor(h), math.ceil(h))})
-    holding = {max((b, k) for k, b in before.items() if b <= r)[1] for r in ranks}
-    offsets = F.create_map(*[F.lit(v) for k in holding for v in (k, before[k])])
-    up_to = F.sum("n").over(Window.partitionBy("part").orderBy("x")) + offsets[F.col("part")]
-    found = (
-        counts.where(F.col("part").isin(*holding))
-        .withColumn("up_to", up_to)
-        .agg(*[F.min(F.when(F.col("up_to") > r, F.col("x"))).alias(f"r{r}") for r in ranks])
-        .first()
+    # Wide enough for the error of the approximate quantiles and for rounding.
+    margin = 2 / ACCURACY + 2 / total
+    near = [min(1.0, max(0.0, r / total + d)) for r in ranks for d in (-margin, margin)]
+    bounds = values.agg(F.percentile_approx("x", near, ACCURACY)).first()[0]
+    ranges = list(zip(ranks, bounds[::2], bounds[1::2]))
+    x = F.col("x")
+    before = values.agg(*[F.count_if(x < low) for _, low, _ in ranges]).first()
+    holding = [
+        F.when(x.between(low, high), F.struct(F.lit(r).alias("rank"), F.lit(n).alias("before")))
+        for (r, low, high), n in zip(ranges, before)
+    ]
+    counts = (
+        values.where(reduce(or_, (x.between(low, high) for _, low, high in ranges)))
+        .groupBy("x")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select("x", "n", F.inline(F.array_compact(F.array(*holding))))
     )
-    low = [found[f"r{math.floor(h)}"] for h in places]
-    high = [found[f"r{math.ceil(h)}"] for h in places]
+    up_to = F.col("before") + F.sum("n").over(Window.partitionBy("rank").orderBy("x"))
+    found = counts.withColumn("up_to", up_to).where("up_to > rank").groupBy("rank").agg(F.min("x"))
+    value = dict(tuple(r) for r in found.collect())
+    low, high = ([value[f(h)] for h in places] for f in (math.floor, math.ceil))
     return [a + (h - math.floor(h)) * (b - a) for h, a, b in zip(places, low, high)]
 
 

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from panelstats.operators import latest
+from panelstats.operators.split import exact_quantiles
 from panelstats.plans import cleaning, exploration, modelling
 from panelstats.session import checkpoint_root
 
@@ -90,3 +91,11 @@ def test_trimming_looks_up_the_top_country_once(spark):
     trimmed = modelling.trimmed_panel(panel)
     assert [tuple(r) for r in trimmed.collect()] == [("A", 2000, 1, 100)]
     assert "Join" not in trimmed._jdf.queryExecution().toString()
+
+
+def test_quantiles_count_only_the_values_around_them(spark):
+    written = f"{checkpoint_root(spark).removeprefix('file:')}/*/*"
+    before = len(glob.glob(written))
+    values = spark.range(10001).select((F.col("id") * 0.5).alias("x"))
+    assert exact_quantiles(values, "x") == [0.0, 1250.0, 2500.0, 3750.0, 5000.0]
+    assert len(glob.glob(written)) == before
