@@ -29,7 +29,7 @@ from ..llm.runtime import ship_package
 from ..session import materialize
 
 TREES_DDL = "part int, tree int, predictors binary, limits binary, means binary"
-# Trees that one task grows, so that a forest of 500 keeps 50 cores busy.
+# About how many trees one task grows, each task getting a copy of the combinations.
 TREES_PER_TASK = 10
 
 
@@ -46,13 +46,15 @@ def grow_tree(
         drawn = rows.astype(float)
     kept = np.flatnonzero(drawn)
     inputs = len(codes)
-    codes, weights, sums = padded(codes.T).take(kept, axis=0), drawn[kept], drawn[kept] * means[kept]
     width, ends = int(codes.max()) + 1, np.array([0, len(kept)])
+    values = [padded(codes.T).take(kept, axis=0), drawn[kept], drawn[kept] * means[kept]]
+    spare = [np.empty_like(x) for x in values]
     predictors, limits = [], []
     for level in range(depth):
-        nodes = 1 << level
+        nodes, (codes, weights, sums) = 1 << level, values
         tried = rng.random((nodes, inputs)).argsort(axis=1)[:, :tries]
         best, predictor, limit = np.full(nodes, 1e-12), tried[:, 0].copy(), np.full(nodes, width)
+        left = None
         full = np.flatnonzero(np.diff(ends)).tolist()
         for candidate in tried.T:
             n, total = np.zeros((2, nodes, width))
@@ -62,28 +64,35 @@ def grow_tree(
                 n[node] = np.bincount(code, weights[here], width)
                 total[node] = np.bincount(code, sums[here], width)
             n, total = n.cumsum(axis=1), total.cumsum(axis=1)
+            whole = np.array([n[:, -1], total[:, -1]])
+            # Weight and sum of what goes left: everything, until a split is found.
+            left = whole.copy() if left is None else left
             n_right, right = n[:, -1:] - n, total[:, -1:] - total
             with np.errstate(divide="ignore", invalid="ignore"):
                 gain = total**2 / n + right**2 / n_right - total[:, -1:] ** 2 / n[:, -1:]
             gain[(n == 0) | (n_right == 0)] = 0
             at = gain.argmax(axis=1)
             found = gain[np.arange(nodes), at]
-            better = found > best
-            best[better], predictor[better], limit[better] = found[better], candidate[better], at[better]
+            better = np.flatnonzero(found > best)
+            at = at[better]
+            best[better], predictor[better], limit[better] = found[better], candidate[better], at
+            left[:, better] = n[better, at], total[better, at]
         predictors.append(predictor)
         limits.append(limit)
+        if level == depth - 1:
+            break
         middles = ends[1:].copy()
         for node in full:
-            if limit[node] < width:
-                here = slice(ends[node], ends[node + 1])
-                right = codes[here, predictor[node]] > limit[node]
-                order = np.concatenate([np.flatnonzero(~right), np.flatnonzero(right)])
-                middles[node] -= np.count_nonzero(right)
-                for values in (codes, weights, sums):
-                    values[here] = values[here].take(order, axis=0, mode="clip")
+            here = slice(ends[node], ends[node + 1])
+            right = codes[here, predictor[node]] > int(limit[node])
+            to_right = np.flatnonzero(right)
+            order = np.concatenate([np.flatnonzero(~right), to_right])
+            middles[node] -= len(to_right)
+            for old, new in zip(values, spare):
+                old[here].take(order, axis=0, out=new[here], mode="clip")
+        values, spare = spare, values
         ends = np.append(np.column_stack([ends[:-1], middles]), ends[-1])
-    node = np.repeat(np.arange(1 << depth), np.diff(ends))
-    n, total = (np.bincount(node, x, 1 << depth) for x in (weights, sums))
+    n, total = np.stack([left, whole - left], axis=2).reshape(2, -1)
     return np.concatenate(predictors), np.concatenate(limits), total / np.maximum(n, 1)
 
 
@@ -146,7 +155,6 @@ def grow_forest(
         if not batches:
             return
         table = pa.Table.from_batches(batches)
-        part, first = shares[table["share"][0].as_py()]
         joined = {c: b"".join(table[c].to_pylist()) for c in ("codes", "rows", "means")}
         codes = np.frombuffer(joined["codes"], kind).reshape(-1, len(inputs))
         # The draws follow the order of the combinations.
@@ -154,7 +162,7 @@ def grow_forest(
         codes = codes[order].T
         rows, means = (np.frombuffer(joined[c], t)[order] for c, t in (("rows", np.int64), ("means", float)))
         trees = []
-        for tree in range(first, min(first + TREES_PER_TASK, sizes[part])):
+        for part, tree in shares[table["share"][0].as_py()]:
             rng = np.random.default_rng([seed + part, tree])
             predictors, limits, values = grow_tree(codes, rows, means, tries, depth, rng)
             arrays = (predictors.astype(np.int32), limits.astype(np.int32), values)
@@ -163,7 +171,11 @@ def grow_forest(
         names = ["part", "tree", "predictors", "limits", "means"]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*trees), kinds)], names)
 
-    shares = [(i, first) for i, size in enumerate(sizes) for first in range(0, size, TREES_PER_TASK)]
+    # As many tasks as all cores finish together, since trees take about the same time.
+    cores = encoded.sparkSession.sparkContext.defaultParallelism
+    places = [(part, tree) for part, size in enumerate(sizes) for tree in range(size)]
+    tasks = min(len(places), cores * max(1, len(places) // (cores * TREES_PER_TASK)))
+    shares = [places[i::tasks] for i in range(tasks)]
     packed = sums.mapInArrow(pack, "codes binary, rows binary, means binary")
     numbers = F.sequence(F.lit(0), F.lit(len(shares) - 1))
     # One task per share; hashing would deal two shares to some tasks, for which all others wait.
