@@ -205,15 +205,22 @@ class ForestModel(Model, HasInputCols, HasOutputCol, MLReadable, MLWritable):
         ]
 
         def predict(*columns: pd.Series) -> pd.Series:
-            codes = np.column_stack([c.to_numpy() for c in columns]).astype(np.int32).T
+            codes = np.column_stack([c.to_numpy() for c in columns]).astype(np.int32)
+            # Equal rows follow each other.
+            new = np.append(True, (codes[1:] != codes[:-1]).any(axis=1))[: len(codes)]
+            codes = codes[new].T
             total, found = np.zeros(codes.shape[1]), []
             for i, tree in enumerate(trees, start=1):
                 total += tree_means(codes, *tree)
                 if i in ends:
                     found.append(total / i)
-            return pd.Series(list(np.array(found).T))
+            return pd.Series(list(np.array(found).T[new.cumsum() - 1]))
 
         inputs = [F.col(c).cast("int") for c in self.getInputCols()]
+        if not dataset.isStreaming:
+            # Rows that agree in all predictors meet, so that trees are followed once for them.
+            tasks = 3 * dataset.sparkSession.sparkContext.defaultParallelism
+            dataset = dataset.repartition(tasks, *inputs).sortWithinPartitions(*inputs)
         return dataset.withColumn(self.getOutputCol(), F.pandas_udf(predict, "array<double>")(*inputs))
 
     def write(self) -> ForestWriter:

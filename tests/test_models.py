@@ -16,7 +16,7 @@ from panelstats.operators.effects import (
     score_combinations,
     sweep_rmse,
 )
-from panelstats.operators.forest import grow_tree, in_order, tree_means
+from panelstats.operators.forest import ForestModel, grow_tree, in_order, tree_means
 from panelstats.operators.models import fit_forest, fit_numeric_terms, fit_ols, ols_coefficients
 from panelstats.plans import modelling
 
@@ -198,6 +198,18 @@ def test_tree_splits_where_the_error_falls_most():
     assert tree_means(codes, *tree) == pytest.approx(means)
 
 
+def test_rows_that_agree_in_all_predictors_are_scored_together(spark):
+    model = ForestModel(inputCols=["a", "b"], outputCol="found", sizes=[1])
+    tree = (np.array([1], np.int32), np.array([2], np.int32), np.array([10.0, 20.0]))
+    model.trees = [(0, 0, *(x.tobytes() for x in tree))]
+    rows = spark.range(0, 600, 1, 4).selectExpr("id", "id % 3 AS a", "id % 5 AS b")
+    scored = model.transform(rows).select("*", F.spark_partition_id().alias("part")).collect()
+    assert sorted((r["id"], r["found"][0]) for r in scored) == [
+        (i, 20.0 if i % 5 > 2 else 10.0) for i in range(600)
+    ]
+    assert len({(r["a"], r["b"], r["part"]) for r in scored}) == 15
+
+
 @pytest.mark.parametrize("levels", [5, 60_000])
 def test_combinations_are_ordered_by_all_their_codes(levels):
     codes = np.random.default_rng(2).integers(0, levels, (60, 5))
